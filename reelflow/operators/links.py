@@ -122,3 +122,84 @@ def collect_forgiving(resolved: DataFrame, key: str = "page_id") -> DataFrame:
         key,
         F.transform(good, lambda x: x["dst_url"]).alias("links"),
         F.transform(bad, lambda x: x["error"]).alias("errors"))
+
+
+# Links through a repaired document tree ---------------------------------------
+
+VOID_TAGS = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
+                       "param", "source", "track", "wbr"))
+# Start tags that close an open element of the same kind first (no self-nesting).
+NO_SELF_NESTING = frozenset(("a", "p", "li", "option", "tr", "td", "th", "dt", "dd"))
+
+TREE_LINK_SCHEMA = T.StructType(LINK_SCHEMA.fields + [
+    T.StructField("depth", T.IntegerType()),
+    T.StructField("parent", T.StringType()),
+])
+
+
+class _TreeAnchorParser(HTMLParser):
+    """Builds a repaired element stack while tokenising: void elements never
+    open, an anchor (or paragraph, list item, cell) closes an open one of its
+    kind, stray end tags are ignored and unclosed elements close at the end.
+    Each anchor is reported with its depth and parent in the repaired tree."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.stack: list[str] = []
+        self.anchors: list[tuple[str, int, str | None]] = []
+
+    def handle_starttag(self, tag, attrs):
+        if tag in NO_SELF_NESTING and tag in self.stack:
+            while self.stack:
+                if self.stack.pop() == tag:
+                    break
+        if tag == "a":
+            for name, value in attrs:
+                if name == "href":
+                    parent = self.stack[-1] if self.stack else None
+                    self.anchors.append(("" if value is None else value, len(self.stack), parent))
+                    break
+        if tag not in VOID_TAGS:
+            self.stack.append(tag)
+
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID_TAGS and self.stack and self.stack[-1] == tag:
+            self.stack.pop()
+
+    def handle_endtag(self, tag):
+        if tag in self.stack:
+            while self.stack:
+                if self.stack.pop() == tag:
+                    break
+
+
+def tree_anchors(html: str | None) -> list[tuple[str, int, str | None]]:
+    """(href, depth, parent tag) of every anchor in the repaired tree, in document order."""
+    if not html:
+        return []
+    parser = _TreeAnchorParser()
+    parser.feed(html)
+    parser.close()
+    return parser.anchors
+
+
+def _extract_tree(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        cols = {"page_id": [], "src_url": [], "pos": [], "href": [], "depth": [], "parent": []}
+        for page_id, url, html in zip(pdf["page_id"], pdf["url"], pdf["html"]):
+            for pos, (href, depth, parent) in enumerate(tree_anchors(html)):
+                for k, v in zip(cols, (page_id, url, pos, href, depth, parent)):
+                    cols[k].append(v)
+        yield pd.DataFrame({"page_id": pd.Series(cols["page_id"], dtype="int64"),
+                            "src_url": pd.Series(cols["src_url"], dtype="object"),
+                            "pos": pd.Series(cols["pos"], dtype="int32"),
+                            "href": pd.Series(cols["href"], dtype="object"),
+                            "depth": pd.Series(cols["depth"], dtype="int32"),
+                            "parent": pd.Series(cols["parent"], dtype="object")})
+
+
+def extract_links_tree(pages: DataFrame) -> DataFrame:
+    """Anchors as a repairing parser sees them: ``page_id, src_url, pos, href,
+    depth, parent`` (depth and parent in the repaired element tree)."""
+    return pages.select("page_id", "url", "html").mapInPandas(_extract_tree, TREE_LINK_SCHEMA)

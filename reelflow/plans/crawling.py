@@ -7,13 +7,14 @@ crawl levels, reports) never re-run the HTML parser.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelflow.functions.urls import fetch_key
 from reelflow.operators import crawl as C
 from reelflow.operators import links as L
 from reelflow.session import job_dir
+from reelflow.sources import versions
 from reelflow.sources.tables import read_table, write_table
 
 
@@ -115,7 +116,6 @@ def flatten_recover(spark: SparkSession, base_dir: str, out_dir: str | None = No
                 f"{out}/rejects")
     flat = (batch.where(F.col("error").isNull())
             .select("crawl_id", "ord", F.posexplode("links").alias("k2", "url")))
-    from pyspark.sql import Window
     w = Window.partitionBy("crawl_id").orderBy("ord", "k2")
     return flat.select("crawl_id", (F.row_number().over(w) - 1).cast("int").alias("pos"), "url")
 
@@ -185,7 +185,6 @@ def crawl_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                      F.coalesce(F.max("max_depth"), F.lit(C.DEFAULT_DEPTH)).cast("int").alias("depth")))
     per_result = result.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("n_urls"),
                                                 F.count_distinct("url").alias("n_distinct"))
-    from reelflow.sources import versions
     expanded = versions.read_if_exists(spark, f"{out}/expanded/*")
     if expanded is not None:
         failed = (expanded.where(~F.col("ok")).groupBy("crawl_id")
@@ -199,3 +198,9 @@ def crawl_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                        F.coalesce("n_failed", F.lit(0)).cast("bigint").alias("n_failed")))
     write_table(summary, f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
+
+
+def extract_links_tree_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links of every stored HTML page after repairing badly nested and
+    unclosed tags, with each anchor's depth and parent element."""
+    return L.extract_links_tree(C.html_pages(C.latest_pages(_pages(spark, base_dir))))

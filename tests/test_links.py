@@ -129,3 +129,19 @@ def test_collect_policies(spark):
     assert strict == {1: (None, "bad_scheme", 2), 2: (["v0"], None, 0)}
     forgiving = {r.page_id: (r.links, r.errors) for r in L.collect_forgiving(rows).collect()}
     assert forgiving == {1: (["u0", "u3"], ["bad_scheme", "bad_port"]), 2: (["v0"], [])}
+
+
+def test_tree_repair_nesting():
+    # made-up malformed page for the test
+    html = ("<div><p>one <a href='a1'>x <a href='a2'>y</a></p><ul><li><a href='b'>b<li>"
+            "<a href=c>c</ul><br><a href='d'></div><!-- <a href='no'> --><a href='e'>")
+    got = L.tree_anchors(html)
+    assert [h for h, _, _ in got] == ["a1", "a2", "b", "c", "d", "e"]
+    assert [p for _, _, p in got] == ["p", "p", "li", "li", "div", None]
+    assert [h for h, _, _ in got] == L.anchor_hrefs(html)
+
+
+def test_tree_links_match_token_links_on_pages(spark, sf001):
+    flat = crawling.extract_links(spark, sf001).select("page_id", "pos", "href")
+    tree = crawling.extract_links_tree_repair(spark, sf001).select("page_id", "pos", "href")
+    assert flat.exceptAll(tree).count() == 0 and tree.exceptAll(flat).count() == 0
