@@ -9,9 +9,9 @@ re-deliveries collapse and late arrivals still win on event time.
 
 Scale notes: the catalog check is an equi-join against the catalog's ids,
 which AQE broadcasts (the catalog is small and its size is known from the
-scan). Picking the current row is a ``max(struct(...))`` hash aggregate with
-a map-side partial step instead of a window, so a hot title or a heavy user
-is reduced inside each task before the shuffle.
+scan). Picking the current row is a ``max_by`` aggregate with a map-side
+partial step instead of a window, so a hot title or a heavy user is reduced
+inside each task before the shuffle.
 """
 
 from __future__ import annotations
@@ -108,9 +108,15 @@ def rating_quarantine(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def reduce_current(rows: DataFrame, *extra) -> DataFrame:
-    """One row per (user_id, movie_id): the max of ``current_order_key(*extra)``."""
+    """One row per (user_id, movie_id): the row with the largest
+    ``current_order_key(*extra)``.
+
+    ``max_by`` runs as an object hash aggregate with a map-side partial step;
+    rows that tie on the whole key are identical in every kept column.
+    """
+    key = current_order_key(*extra)
     return (rows.groupBy("user_id", "movie_id")
-            .agg(F.max(current_order_key(*extra)).alias("_w"))
+            .agg(F.max_by(key, key).alias("_w"))
             .select("user_id", "movie_id", "_w.*"))
 
 

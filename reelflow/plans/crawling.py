@@ -29,14 +29,22 @@ class PageStore:
         write_table(C.page_links(self.latest), f"{work_dir}/links")
         self.resolved = spark.read.parquet(f"{work_dir}/links")
 
+    def _materialised(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.work_dir}/{name}"
+        if versions.read_if_exists(self.spark, path) is None:
+            write_table(df, path)
+        return self.spark.read.parquet(path)
+
     def outlinks(self) -> DataFrame:
-        return C.page_outlinks(self.latest, self.resolved)
+        """Strict outlinks per fetch key, written once per job."""
+        return self._materialised("outlinks", C.page_outlinks(self.latest, self.resolved))
 
     def strict_edges(self) -> DataFrame:
-        return C.strict_edges(self.outlinks())
+        """Edges of strictly successful pages, written once and reused by every level."""
+        return self._materialised("strict_edges", C.strict_edges(self.outlinks()))
 
     def forgiving_edges(self) -> DataFrame:
-        return C.forgiving_edges(self.latest, self.resolved)
+        return self._materialised("forgiving_edges", C.forgiving_edges(self.latest, self.resolved))
 
 
 def _pages(spark, base_dir):
