@@ -159,3 +159,9 @@ def merge_ratings(base: DataFrame, incoming: DataFrame, movies: DataFrame) -> Da
     merged = reduce_current(b.unionByName(i), F.col("_prio").alias("_prio"))
     return merged.select("user_id", "movie_id", "rating", "rated_at",
                          F.when(F.col("_prio") == 1, "incoming").otherwise("base").alias("origin"))
+GENRE_POPULARITY_SQL = f"""
+SELECT g.genre, COUNT(DISTINCT c.movie_id) AS n_titles, COUNT(DISTINCT c.user_id) AS n_raters,
+       COUNT(*) AS n_ratings, AVG(c.rating) AS mean_rating
+FROM ({CLEAN_RATINGS_SQL}) c JOIN ({MOVIE_GENRES_SQL}) g ON g.movie_id = c.movie_id
+GROUP BY g.genre
+"""

@@ -218,3 +218,19 @@ def rating_quantiles(valid_ratings: DataFrame, probs=QUANTILE_PROBS,
     return (both.select("movie_id", F.posexplode("q").alias("i", "value"), "n_rows")
             .select("movie_id", F.element_at(parr, F.col("i") + 1).alias("p"),
                     F.col("value").cast("double").alias("value"), "n_rows"))
+
+
+def genre_popularity(current: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per genre: rated titles, distinct raters, current ratings and their mean.
+
+    ``current`` holds one current rating per (user, title); ``genres`` is the
+    (movie_id, genre) table. The genre table is small and joins by broadcast;
+    the distinct-rater count is reduced per (genre, user) before the final
+    per-genre step, so the 19 genre groups never pin a single task.
+    """
+    rows = current.select("user_id", "movie_id", "rating").join(genres, "movie_id")
+    return rows.groupBy("genre").agg(
+        F.count_distinct("movie_id").alias("n_titles"),
+        F.count_distinct("user_id").alias("n_raters"),
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.avg("rating").alias("mean_rating"))

@@ -146,3 +146,10 @@ def ratings_exploration_job(spark: SparkSession, base_dir: str, user_id: int | N
     write_table(explore.user_liked_movies(ratings, movies, uid), f"{out}/user_liked_movies")
     write_table(profile, f"{out}/profile")
     return spark.read.parquet(f"{out}/profile")
+
+
+def genre_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which genres draw the most raters, and how they rate them (current ratings)."""
+    movies = _movies(spark, base_dir)
+    current = cleaning.clean_ratings(_ratings(spark, base_dir), movies)
+    return explore.genre_popularity(current, cleaning.movie_genres(movies))

@@ -15,7 +15,9 @@ from reelflow.plans import ingest
     (ex.movie_genres, cleaning.MOVIE_GENRES_SQL),
     (ex.rating_triples, cleaning.RATING_TRIPLES_SQL),
     (ex.add_user_ratings, cleaning.ADD_USER_RATINGS_SQL),
-], ids=["clean_ratings", "rating_quarantine", "movie_genres", "rating_triples", "add_user_ratings"])
+    (ex.genre_popularity, cleaning.GENRE_POPULARITY_SQL),
+], ids=["clean_ratings", "rating_quarantine", "movie_genres", "rating_triples", "add_user_ratings",
+        "genre_popularity"])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
 
