@@ -269,3 +269,46 @@ SELECT fetch_key, page_id, url, fetched_at, status, content_type, html FROM (
   FROM web_pages) t
 WHERE rn = 1
 """
+VALIDATE_SEEDS_SQL = r"""
+WITH s AS (SELECT seed_id, crawl_id, seed_pos, url AS raw,
+                  REGEXP_REPLACE(url, '^\s+|\s+$', '', 'g') AS t FROM crawl_seeds),
+n AS (SELECT *, REGEXP_EXTRACT(t, '^([A-Za-z][A-Za-z0-9+.\-]*):', 1) AS scheme FROM s),
+m AS (SELECT *, CASE WHEN scheme = '' THEN t ELSE LOWER(scheme) || SUBSTR(t, LENGTH(scheme) + 1) END
+              AS norm FROM n),
+a AS (SELECT *, REGEXP_EXTRACT(norm, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1) AS auth,
+              REGEXP_MATCHES(norm, '^[A-Za-z][A-Za-z0-9+.\-]*://') AS has_auth FROM m),
+h AS (SELECT *, REGEXP_EXTRACT(auth, '([^@]*)$', 1) AS hostport FROM a),
+p AS (SELECT *, REGEXP_EXTRACT(hostport, ':([^:]*)$', 1) AS port,
+              REGEXP_REPLACE(hostport, ':[^:]*$', '') AS host, CONTAINS(hostport, ':') AS has_port
+      FROM h)
+SELECT seed_id, crawl_id, seed_pos, norm AS url,
+  CASE WHEN raw IS NULL OR norm = '' THEN 'empty'
+       WHEN scheme = '' THEN 'no_scheme'
+       WHEN LOWER(scheme) NOT IN ('http', 'https', 'ftp', 'file', 'jar', 'mailto') THEN 'bad_scheme'
+       WHEN has_auth AND has_port AND port <> '' AND NOT REGEXP_MATCHES(port, '^[0-9]+$')
+            THEN 'bad_port'
+       WHEN LOWER(scheme) IN ('http', 'https') AND host = '' THEN 'bad_host'
+       WHEN host <> '' AND NOT REGEXP_MATCHES(host, '^[\p{L}\p{N}.\-]+$') THEN 'bad_host'
+  END AS error
+FROM p
+"""
+FETCH_PAGES_SQL = f"""
+SELECT seed_id, url, CASE WHEN e IS NULL THEN html END AS html, e AS error FROM (
+  SELECT v.seed_id, v.url, l.html,
+    CASE WHEN v.error IS NOT NULL THEN v.error
+         WHEN l.fetch_key IS NULL THEN 'not_found'
+         WHEN l.status IS NULL THEN 'timeout'
+         WHEN l.status <> 200 THEN 'http_' || CAST(l.status AS VARCHAR)
+         WHEN NOT STARTS_WITH(LOWER(COALESCE(l.content_type, '')), 'text/html') THEN 'not_html'
+    END AS e
+  FROM ({VALIDATE_SEEDS_SQL}) v LEFT JOIN ({LATEST_PAGES_SQL}) l
+    ON SPLIT_PART(v.url, '#', 1) = l.fetch_key) t
+"""
+FRONTIER_DISTINCT_SQL = f"""
+SELECT crawl_id, ord, seed_pos, url FROM (
+  SELECT crawl_id, CAST(ROW_NUMBER() OVER (PARTITION BY crawl_id ORDER BY seed_pos) - 1 AS INTEGER)
+           AS ord, seed_pos, url
+  FROM (SELECT crawl_id, url, MIN(seed_pos) AS seed_pos FROM ({VALIDATE_SEEDS_SQL}) v
+        WHERE error IS NULL GROUP BY crawl_id, url) f) r
+WHERE ord < 10
+"""

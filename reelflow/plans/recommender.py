@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from reelflow.functions.genres import canonical_genre
 from reelflow.operators import cleaning, model, recommend
@@ -39,12 +38,8 @@ def split_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
 def fit_or_load(triples: DataFrame, model_dir: str, **als_args) -> ALSModel:
     """Load the model saved at ``model_dir`` if a previous run finished it,
     otherwise fit and save it there."""
-    spark = triples.sparkSession
-    try:
+    if versions.read_if_exists(triples.sparkSession, f"{model_dir}/userFactors") is not None:
         return ALSModel.load(model_dir)
-    except (AnalysisException, Exception) as err:  # a missing model raises from the JVM
-        if versions.read_if_exists(spark, f"{model_dir}/userFactors") is not None:
-            raise err
     fitted = model.fit_als(triples, **als_args)
     fitted.write().overwrite().save(model_dir)
     return ALSModel.load(model_dir)
@@ -140,6 +135,30 @@ def als_tune(spark: SparkSession, base_dir: str, ranks=TUNE_RANKS, regs=TUNE_REG
 USER_REF_PATTERN = r"^[+-]?[0-9]+$"
 
 
+# Reference SQL (DuckDB dialect) for parse_requests over rec_requests, ratings, movies.
+def _parse_requests_sql() -> str:
+    from reelflow.functions.genres import GENRES
+    genre_list = ", ".join(f"'{g}'" for g in GENRES)
+    return f"""
+WITH users AS (SELECT DISTINCT user_id FROM ({cleaning.CLEAN_RATINGS_SQL}) c),
+g AS (SELECT UNNEST([{genre_list}]) AS genre),
+r AS (SELECT request_id, genre AS graw,
+             CASE WHEN REGEXP_MATCHES(user_ref, '^[+-]?[0-9]+$')
+                  THEN TRY_CAST(user_ref AS INTEGER) END AS uid
+      FROM rec_requests)
+SELECT r.request_id, CAST(r.uid AS BIGINT) AS user_id, g.genre,
+       CASE WHEN r.uid IS NULL THEN 'bad_user_ref' WHEN u.user_id IS NULL THEN 'unknown_user' END
+         AS error,
+       CASE WHEN r.graw IS NOT NULL AND TRIM(r.graw) <> '' AND g.genre IS NULL
+            THEN 'unknown_genre' END AS genre_error
+FROM r LEFT JOIN users u ON u.user_id = r.uid
+       LEFT JOIN g ON LOWER(TRIM(r.graw)) = LOWER(g.genre)
+"""
+
+
+PARSE_REQUESTS_SQL = _parse_requests_sql()
+
+
 def parse_requests(requests: DataFrame, current: DataFrame) -> DataFrame:
     """Validate form submissions: typed user text to a user id or an error,
     genre text to a canonical genre or a genre error."""

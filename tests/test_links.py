@@ -10,8 +10,17 @@ from reelflow.operators import links as L
 from reelflow.plans import crawling
 
 
-def test_latest_pages_matches_sql(spark, sf001):
-    assert_same(crawling.latest_pages(spark, sf001), C.LATEST_PAGES_SQL, sf001)
+@pytest.mark.parametrize("job,sql", [
+    (crawling.latest_pages, C.LATEST_PAGES_SQL),
+    (crawling.validate_seeds, C.VALIDATE_SEEDS_SQL),
+    (crawling.fetch_pages, C.FETCH_PAGES_SQL),
+    (crawling.frontier_distinct, C.FRONTIER_DISTINCT_SQL),
+], ids=["latest_pages", "validate_seeds", "fetch_pages", "frontier_distinct"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_sql(spark, scale, job, sql):
+    import os
+    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(job(spark, base), sql, base)
 
 
 def test_anchor_extraction_on_malformed_html():

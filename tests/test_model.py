@@ -13,7 +13,8 @@ from reelflow.plans import recommender
 @pytest.mark.parametrize("job,sql", [
     (recommender.train_test_split, model.TRAIN_TEST_SPLIT_SQL),
     (recommender.split_sizes, model.SPLIT_SIZES_SQL),
-], ids=["train_test_split", "split_sizes"])
+    (recommender.parse_requests_job, recommender.PARSE_REQUESTS_SQL),
+], ids=["train_test_split", "split_sizes", "parse_requests"])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
 
