@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelflow.functions.urls import fetch_key, normalise_seed, seed_error
 from reelflow.operators import links as L
+from reelflow.operators.ranking import rank_within
 from reelflow.sources import versions
 
 DEFAULT_DEPTH = 2
@@ -158,19 +159,13 @@ def expand(expanded: DataFrame, edges: DataFrame) -> DataFrame:
 def number_levels(levels: DataFrame) -> DataFrame:
     """Give every crawl row its 0-based position ``ord`` across levels.
 
-    Rows are numbered inside each (crawl, level) by (k1, k2); a level's offset
-    is the sum of the sizes of the crawl's earlier levels (a window over at
-    most ``depth`` rows per crawl).
+    A crawl's rows in (level, k1, k2) order are exactly its output order, so
+    ``ord`` is the row's rank within its crawl under that order, computed by a
+    distributed numbering rather than a per-crawl window.
     """
-    idx = F.row_number().over(Window.partitionBy("crawl_id", "level").orderBy("k1", "k2")) - 1
-    numbered = levels.withColumn("_i", idx)
-    sizes = levels.groupBy("crawl_id", "level").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("crawl_id", "level",
-                           (F.sum("_n").over(Window.partitionBy("crawl_id").orderBy("level"))
-                            - F.col("_n")).alias("_off"))
-    return (numbered.join(offsets, ["crawl_id", "level"])
-            .select("crawl_id", (F.col("_off") + F.col("_i")).cast("int").alias("ord"),
-                    F.col("level").cast("int").alias("level"), "url"))
+    numbered = rank_within(levels.select("crawl_id", "level", "k1", "k2", "url"), ["crawl_id"],
+                           [F.asc("level"), F.asc("k1"), F.asc("k2")], "ord")
+    return numbered.select("crawl_id", "ord", F.col("level").cast("int").alias("level"), "url")
 
 
 def run_crawl(level0: DataFrame, edges: DataFrame, work_dir: str, cap: int | None = DEFAULT_CAP,

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelflow.operators.ranking import global_rank
+
 # Reference SQL (DuckDB dialect) for the results below, over tables named
 # ``ratings`` and ``movies``. Tests compare each query with its SQL.
 DISTINCT_USERS_SQL = "SELECT COUNT(DISTINCT user_id) AS n_users FROM ratings"
@@ -131,26 +133,8 @@ def ranked_top(df: DataFrame, order: list, n: int | None, rank_col: str = "rank"
     if n is not None:
         top = df.orderBy(*order).limit(int(n))
         return top.select(F.row_number().over(Window.orderBy(*order)).alias(rank_col), *df.columns)
-    return global_rank(df, order, rank_col)
-
-
-def global_rank(df: DataFrame, order: list, rank_col: str = "rank") -> DataFrame:
-    """Number all rows of ``df`` 1..N in ``order`` without a single-partition window.
-
-    The rows are range-sorted and tagged with ``monotonically_increasing_id``
-    (partition index in the high bits, position in the low bits); the sorted
-    data is checkpointed so both passes see the same partitions, and a tiny
-    per-partition count table turns local positions into global ranks.
-    """
-    tagged = (df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
-    part = F.shiftright("_rid", 33)
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
-                            .alias("_offset"))
-    local = F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1))
-    ranked = tagged.join(F.broadcast(offsets), part == F.col("_part"))
-    return ranked.select((F.col("_offset") + local + 1).cast("int").alias(rank_col), *df.columns)
+    ranked = global_rank(df, order, rank_col)
+    return ranked.select(F.col(rank_col).cast("int").alias(rank_col), *df.columns)
 
 
 def most_rated_movies(ratings: DataFrame, movies: DataFrame, n: int | None = 5) -> DataFrame:

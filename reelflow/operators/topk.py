@@ -125,10 +125,14 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, *,
     Returns ``qid, rank (1..k, dense), cid, score``.
     """
     as_double = F.transform("features", lambda x: x.cast("double")).alias("features")
+    # Both sides are checkpointed (written under spark.checkpoint.dir) so that
+    # sizing them and scoring them reuse one computation of their inputs.
     queries = (queries.where(F.col("features").isNotNull())
-               .select(*[c for c in queries.columns if c != "features"], as_double))
+               .select(*[c for c in queries.columns if c != "features"], as_double)
+               .checkpoint(eager=True))
     candidates = (candidates.where(F.col("features").isNotNull())
-                  .select(*[c for c in candidates.columns if c != "features"], as_double))
+                  .select(*[c for c in candidates.columns if c != "features"], as_double)
+                  .checkpoint(eager=True))
     n_cand = candidates.count()
     n_query = queries.count()
     if n_cand == 0 or n_query == 0:
