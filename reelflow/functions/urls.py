@@ -142,7 +142,7 @@ def url_error(url: str) -> str | None:
         return "bad_port"
     if scheme in ("http", "https") and host == "":
         return "bad_host"
-    if host and not host.startswith("[") and not all(ch.isalnum() or ch in "-." for ch in host):
+    if host and not all(ch.isalnum() or ch in "-." for ch in host):
         return "bad_host"
     return None
 
