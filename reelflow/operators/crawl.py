@@ -32,15 +32,20 @@ DEFAULT_CAP = 10
 def latest_pages(pages: DataFrame) -> DataFrame:
     """One row per fetch key: the latest fetch (ties to the higher page_id).
 
-    Only the key, time and id are shuffled to pick the winners; the page bodies
-    are then taken by a semi join on page_id, so duplicate fetches' HTML is
-    never carried through an aggregation.
+    Only (key, time, id) are shuffled to find the superseded fetches of keys
+    fetched more than once; the page table then drops them with an anti join.
+    Superseded fetches are a small share of the store, so AQE can broadcast
+    them from their measured size and the page bodies are never shuffled.
     """
     keyed = pages.withColumn("fetch_key", fetch_key(F.col("url")))
-    winners = (keyed.groupBy("fetch_key")
-               .agg(F.max(F.struct("fetched_at", "page_id")).alias("_w"))
-               .select(F.col("_w.page_id").alias("page_id")))
-    return (keyed.join(winners, "page_id", "left_semi")
+    slim = keyed.select("fetch_key", "fetched_at", "page_id")
+    winners = (slim.groupBy("fetch_key")
+               .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("_win"),
+                    F.count(F.lit(1)).alias("_n"))
+               .where(F.col("_n") > 1))
+    superseded = (slim.join(winners, "fetch_key")
+                  .where(F.col("page_id") != F.col("_win")).select("page_id"))
+    return (keyed.join(superseded, "page_id", "left_anti")
             .select("fetch_key", "page_id", "url", "fetched_at", "status", "content_type", "html"))
 
 
@@ -233,14 +238,20 @@ def reachable(level0: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
 # Link graph reports --------------------------------------------------------
 
 def page_link_edges(latest: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Page-to-page edges of the stored graph with anchor counts."""
+    """Page-to-page edges of the stored graph with anchor counts.
+
+    Anchors are first counted per (source page, target key), so repeated links
+    and links to hub pages reach the join as one row per source page.
+    """
     src = html_pages(latest).select(F.col("page_id").alias("src_page_id"))
     good = (resolved.where(F.col("error").isNull())
-            .join(src, F.col("page_id") == F.col("src_page_id"))
-            .select("src_page_id", fetch_key(F.col("dst_url")).alias("fetch_key")))
+            .join(src, F.col("page_id") == F.col("src_page_id"), "left_semi")
+            .groupBy(F.col("page_id").alias("src_page_id"),
+                     fetch_key(F.col("dst_url")).alias("fetch_key"))
+            .agg(F.count(F.lit(1)).alias("_n")))
     dst = latest.select("fetch_key", F.col("page_id").alias("dst_page_id"))
     return (good.join(dst, "fetch_key").groupBy("src_page_id", "dst_page_id")
-            .agg(F.count(F.lit(1)).alias("n_links")))
+            .agg(F.sum("_n").alias("n_links")))
 
 
 def dead_links(latest: DataFrame, resolved: DataFrame) -> DataFrame:
