@@ -33,7 +33,8 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("score", T.DoubleType()),
 ])
 
-CHUNK = 256  # queries multiplied at a time inside a task
+CHUNK = 256       # queries multiplied at a time inside a task
+MIN_GROUP = 1000  # fewest queries per group when spreading groups over cores
 
 
 def _best_k(scores: np.ndarray, cids: np.ndarray, k: int):
@@ -55,13 +56,50 @@ def _best_k(scores: np.ndarray, cids: np.ndarray, k: int):
     return idx[order][:take]
 
 
+def _chunk_best(s: np.ndarray, cids: np.ndarray, k: int):
+    """Row-wise k best of a score matrix: (row, col) index arrays in output order.
+
+    Rows whose k-th best score is unique are handled with one argpartition for
+    the whole chunk; rows with ties across the cut (or fewer than k valid
+    entries) use the exact per-row selection.
+    """
+    rows, cols = [], []
+    n = s.shape[1]
+    take = min(k, n)
+    if take == 0:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    part = np.argpartition(-s, take - 1, axis=1)[:, :take]
+    kth = np.take_along_axis(s, part, axis=1).min(axis=1)
+    clean = np.isfinite(kth) & ((s >= kth[:, None]).sum(axis=1) == take)
+    if clean.any():
+        sel = np.sort(part[clean], axis=1)
+        vals = np.take_along_axis(s[clean], sel, axis=1)
+        order = np.argsort(-vals, axis=1, kind="stable")
+        sel = np.take_along_axis(sel, order, axis=1)
+        rows.append(np.repeat(np.nonzero(clean)[0], take))
+        cols.append(sel.ravel())
+    for r in np.nonzero(~clean)[0]:
+        best = _best_k(s[r], cids, k)
+        rows.append(np.full(len(best), r, dtype=np.int64))
+        cols.append(best)
+    if not rows:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    r_all, c_all = np.concatenate(rows), np.concatenate(cols)
+    # Keep rows together and in order: a stable sort on the row index.
+    order = np.argsort(r_all, kind="stable")
+    return r_all[order], c_all[order]
+
+
 def _block_top_k(k: int, cosine: bool, round_digits: int | None, exclude_self: bool):
+    def empty() -> pd.DataFrame:
+        return pd.DataFrame({"qid": pd.Series([], dtype="int64"),
+                             "rank": pd.Series([], dtype="int32"),
+                             "cid": pd.Series([], dtype="int64"),
+                             "score": pd.Series([], dtype="float64")})
+
     def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
-            return pd.DataFrame({"qid": pd.Series([], dtype="int64"),
-                                 "rank": pd.Series([], dtype="int32"),
-                                 "cid": pd.Series([], dtype="int64"),
-                                 "score": pd.Series([], dtype="float64")})
+            return empty()
         c = c.sort_values("cid", kind="stable")
         cids = c["cid"].to_numpy(dtype=np.int64)
         cmat = np.stack(c["features"].to_numpy()).astype(np.float64)
@@ -80,30 +118,40 @@ def _block_top_k(k: int, cosine: bool, round_digits: int | None, exclude_self: b
                 s = s / np.outer(qnorm[start:stop], cnorm)
             if round_digits is not None:
                 s = np.round(s, round_digits)
-            for row in range(stop - start):
-                i = start + row
-                sc = s[row].copy()
-                if exclude_self:
-                    pos = np.searchsorted(cids, qids[i])
-                    if pos < len(cids) and cids[pos] == qids[i]:
-                        sc[pos] = -np.inf
-                if excl is not None and excl[i] is not None and len(excl[i]):
-                    ex = np.asarray(excl[i], dtype=np.int64)
-                    pos = np.searchsorted(cids, ex)
-                    pos = pos[pos < len(cids)]
-                    hit = pos[np.isin(cids[pos], ex)]
-                    sc[hit] = -np.inf
-                if qgenre is not None and not pd.isna(qgenre[i]):
-                    bit = np.int64(1) << np.int64(int(qgenre[i]))
-                    sc[(cgenre & bit) == 0] = -np.inf
-                best = _best_k(sc, cids, k)
-                n = len(best)
-                out_q.append(np.full(n, qids[i], dtype=np.int64))
-                out_r.append(np.arange(1, n + 1, dtype=np.int32))
-                out_c.append(cids[best])
-                out_s.append(sc[best])
+            if exclude_self:
+                pos = np.minimum(np.searchsorted(cids, qids[start:stop]), len(cids) - 1)
+                hit = cids[pos] == qids[start:stop]
+                s[np.nonzero(hit)[0], pos[hit]] = -np.inf
+            if excl is not None:
+                lists = [np.asarray(x if x is not None else [], dtype=np.int64)
+                         for x in excl[start:stop]]
+                lens = np.fromiter((len(x) for x in lists), dtype=np.int64, count=len(lists))
+                if lens.sum():
+                    flat = np.concatenate(lists)
+                    rows = np.repeat(np.arange(len(lists)), lens)
+                    pos = np.minimum(np.searchsorted(cids, flat), len(cids) - 1)
+                    hit = cids[pos] == flat
+                    s[rows[hit], pos[hit]] = -np.inf
+            if qgenre is not None:
+                g = pd.to_numeric(pd.Series(qgenre[start:stop]), errors="coerce").to_numpy()
+                has = ~np.isnan(g)
+                if has.any():
+                    bits = np.left_shift(np.int64(1), g[has].astype(np.int64))
+                    lacks = (cgenre[None, :] & bits[:, None]) == 0
+                    sub = s[has]
+                    sub[lacks] = -np.inf
+                    s[has] = sub
+            rows, cols = _chunk_best(s, cids, k)
+            if len(rows) == 0:
+                continue
+            starts = np.r_[0, np.nonzero(np.diff(rows))[0] + 1]
+            rank = np.arange(len(rows)) - np.repeat(starts, np.diff(np.r_[starts, len(rows)])) + 1
+            out_q.append(qids[start:stop][rows])
+            out_r.append(rank.astype(np.int32))
+            out_c.append(cids[cols])
+            out_s.append(s[rows, cols])
         if not out_q:
-            return run(q.iloc[0:0], c.iloc[0:0])
+            return empty()
         return pd.DataFrame({"qid": np.concatenate(out_q), "rank": np.concatenate(out_r),
                              "cid": np.concatenate(out_c), "score": np.concatenate(out_s)})
     return run
@@ -138,7 +186,11 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, *,
     if n_cand == 0 or n_query == 0:
         return queries.sparkSession.createDataFrame([], RESULT_SCHEMA)
     n_blocks = max(1, math.ceil(n_cand / block_rows))
-    n_groups = max(1, math.ceil(n_query / group_rows))
+    # Enough query groups to bound memory, and to use the cluster's cores when
+    # there are many queries (each group keeps at least MIN_GROUP queries).
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_groups = max(1, math.ceil(n_query / group_rows),
+                   min(cores, n_query // MIN_GROUP))
 
     def block_of(col):
         return F.pmod(F.xxhash64(col), F.lit(n_blocks)).cast("int")

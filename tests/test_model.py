@@ -122,3 +122,20 @@ def test_als_quality_and_reload(spark, sf001, tmp_path):
     uid = recs[0].user_id
     rated = {r.movie_id for r in cur.where(F.col("user_id") == uid).collect()}
     assert not rated & {r.movie_id for r in recs}
+
+
+def test_top_k_genre_masks_and_ties_match_brute_force(spark):
+    qs = [(i, [1.0, float(i % 2)], (None if i % 3 == 0 else i % 4)) for i in range(30)]
+    cs = [(j, [float(j % 3), 1.0], (1 << (j % 4)) | (1 << ((j + 1) % 4))) for j in range(25)]
+    qdf = spark.createDataFrame(qs, "qid bigint, features array<double>, genre int")
+    cdf = spark.createDataFrame(cs, "cid bigint, features array<double>, genre_mask bigint")
+    got = {}
+    for r in sorted(top_k(qdf, cdf, 4, block_rows=9, group_rows=7).collect(),
+                    key=lambda r: (r.qid, r.rank)):
+        got.setdefault(r.qid, []).append(r.cid)
+    want = {}
+    for qid, qf, g in qs:
+        scored = sorted((-(qf[0] * cf[0] + qf[1] * cf[1]), cid) for cid, cf, m in cs
+                        if g is None or (m >> g) & 1)
+        want[qid] = [cid for _, cid in scored[:4]]
+    assert got == want
