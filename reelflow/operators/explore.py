@@ -75,6 +75,15 @@ FROM ({FILTER_USER_RATINGS_SQL}) r JOIN movies m ON m.movie_id = r.movie_id
 """
 
 
+RATING_UNITS_SQL = "SELECT CAST(rating AS FLOAT) AS units FROM ratings"
+
+
+def rating_units(ratings: DataFrame) -> DataFrame:
+    """The rating column alone as 32-bit floats (``units``), the form the
+    median is computed on."""
+    return ratings.select(F.col("rating").cast("float").alias("units"))
+
+
 def distinct_users(ratings: DataFrame) -> DataFrame:
     """One row: the number of distinct users in the log."""
     return ratings.agg(F.count_distinct("user_id").alias("n_users"))

@@ -153,3 +153,13 @@ def genre_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
     movies = _movies(spark, base_dir)
     current = cleaning.clean_ratings(_ratings(spark, base_dir), movies)
     return explore.genre_popularity(current, cleaning.movie_genres(movies))
+
+
+def cast_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+    return explore.rating_units(_ratings(spark, base_dir))
+
+
+def sql_over_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-title statistics with titles, answered in SQL over registered views."""
+    from reelflow.sources.views import sql_over_views as run_sql
+    return run_sql(spark, base_dir)

@@ -288,3 +288,27 @@ def publish_recommendation_lists(spark: SparkSession, user_factors: DataFrame,
         lists = recommend.recommendation_lists(recommend.recommend_top_k(part, item_factors, k))
         versions.commit_version(spark, root, s, lists)
     return spark.read.parquet(*[versions.version_path(root, s) for s in range(n_slices)])
+
+
+def recommend_pipeline(spark: SparkSession, base_dir: str, user_id: int | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """The whole product for one user: load and validate, split, fit on the
+    75 % training part, pick ten unseen titles by score and render the reply.
+
+    The model is saved under the run folder and reused on a rerun. With no
+    user given, the user with the most current ratings is served.
+    """
+    out = out_dir or job_dir(spark, "recommend_pipeline")
+    movies = read_table(spark, base_dir, "movies")
+    write_table(model.hash_split(current_ratings(spark, base_dir)), f"{out}/split")
+    split = spark.read.parquet(f"{out}/split")
+    fitted = fit_or_load(_train_triples(split), f"{out}/model")
+    users, items = model.factor_tables(fitted)
+    uid = user_id
+    if uid is None:
+        uid = int(split.groupBy("user_id").count()
+                  .orderBy(F.desc("count"), F.asc("user_id")).first()["user_id"])
+    one = users.where(F.col("id") == F.lit(int(uid)))
+    titled = recommend.with_titles(recommend.recommend_unseen(one, items, split), movies)
+    write_table(recommend.recommendation_report(titled), f"{out}/reply")
+    return spark.read.parquet(f"{out}/reply")
