@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from reelflow.functions.genres import GENRES, canonical_genre, split_genres
 from reelflow.operators.topk import top_k
 
-REC_COLS = ["user_id", "rank", "movie_id", "score"]
 REPORT_HEADING = "For user %s , we have recommended 10 new movies for you. "
 
 

@@ -17,8 +17,6 @@ from reelflow.session import job_dir
 from reelflow.sources import versions
 from reelflow.sources.tables import read_table, write_table
 
-INT32_MAX = 2147483647
-
 
 def current_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_ratings(read_table(spark, base_dir, "ratings"),

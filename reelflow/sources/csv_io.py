@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RATINGS_HEADER = "userId,movieId,rating,timestamp"
-MOVIES_HEADER = "movieId,title,genres"
 
 # Declared layout of a ratings line: (field, pattern of a well-formed value, type).
 RATINGS_FIELDS = (
