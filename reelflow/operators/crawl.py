@@ -196,9 +196,10 @@ def run_crawl(level0: DataFrame, edges: DataFrame, work_dir: str, cap: int | Non
         if ok_keys is not None:
             flagged = exp.join(ok_keys.select(F.col("fetch_key").alias("_fk"), F.lit(True).alias("ok")),
                                fetch_key(F.col("url")) == F.col("_fk"), "left")
-            (flagged.select("crawl_id", F.lit(i).alias("level"), "ord", "url",
-                            F.coalesce("ok", F.lit(False)).alias("ok"))
-             .write.mode("overwrite").parquet(versions.version_path(f"{work_dir}/expanded", i)))
+            versions.commit_version(
+                spark, f"{work_dir}/expanded", i,
+                flagged.select("crawl_id", F.lit(i).alias("level"), "ord", "url",
+                               F.coalesce("ok", F.lit(False)).alias("ok")))
         versions.commit_version(spark, root, i + 1, expand(exp, edges))
     n_levels = max(last + 1, max_d)
     parts = [versions.read_version(spark, root, i).withColumn("level", F.lit(i))

@@ -24,16 +24,12 @@ class PageStore:
     def __init__(self, spark: SparkSession, base_dir: str, work_dir: str):
         self.spark = spark
         self.work_dir = work_dir
-        write_table(C.latest_pages(read_table(spark, base_dir, "web_pages")), f"{work_dir}/latest")
-        self.latest = spark.read.parquet(f"{work_dir}/latest")
-        write_table(C.page_links(self.latest), f"{work_dir}/links")
-        self.resolved = spark.read.parquet(f"{work_dir}/links")
+        self.latest = versions.materialise(
+            spark, f"{work_dir}/latest", C.latest_pages(read_table(spark, base_dir, "web_pages")))
+        self.resolved = versions.materialise(spark, f"{work_dir}/links", C.page_links(self.latest))
 
     def _materialised(self, name: str, df: DataFrame) -> DataFrame:
-        path = f"{self.work_dir}/{name}"
-        if versions.read_if_exists(self.spark, path) is None:
-            write_table(df, path)
-        return self.spark.read.parquet(path)
+        return versions.materialise(self.spark, f"{self.work_dir}/{name}", df)
 
     def outlinks(self) -> DataFrame:
         """Strict outlinks per fetch key, written once per job."""
@@ -193,12 +189,10 @@ def crawl_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                      F.coalesce(F.max("max_depth"), F.lit(C.DEFAULT_DEPTH)).cast("int").alias("depth")))
     per_result = result.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("n_urls"),
                                                 F.count_distinct("url").alias("n_distinct"))
-    expanded = versions.read_if_exists(spark, f"{out}/expanded/*")
-    if expanded is not None:
-        failed = (expanded.where(~F.col("ok")).groupBy("crawl_id")
-                  .agg(F.count_distinct("url").alias("n_failed")))
-    else:
-        failed = spark.createDataFrame([], "crawl_id bigint, n_failed bigint")
+    expanded = versions.read_all(spark, f"{out}/expanded",
+                                 "crawl_id bigint, level int, ord int, url string, ok boolean")
+    failed = (expanded.where(~F.col("ok")).groupBy("crawl_id")
+              .agg(F.count_distinct("url").alias("n_failed")))
     summary = (per_seed.join(per_result, "crawl_id", "left").join(failed, "crawl_id", "left")
                .select("crawl_id", "n_seeds", "n_bad_seeds", "depth",
                        F.coalesce("n_urls", F.lit(0)).cast("bigint").alias("n_urls"),

@@ -49,8 +49,9 @@ def base_store(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def merge_incoming(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the store up to date with every incoming batch not yet merged.
 
-    Layout under ``out_dir``: ``store/v=<batch_no>`` (v=0 is the base log),
-    ``store/_progress`` (completed versions) and ``quarantine/v=<batch_no>``.
+    Layout under ``out_dir``: ``store`` and ``quarantine`` are versioned
+    tables (see ``sources.versions``) whose version is the last merged
+    batch_no; version 0 of the store is the base log.
     Returns the current store with the merge columns.
     """
     out = out_dir or job_dir(spark, "add_user_ratings")
@@ -70,7 +71,7 @@ def merge_incoming(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     top = pending.agg(F.max("batch_no")).first()[0]
     if top is not None:
         bad = cleaning.annotate_ratings(pending, movies).where(F.col("reason").isNotNull())
-        bad.write.mode("overwrite").parquet(versions.version_path(f"{out}/quarantine", top))
+        versions.commit_version(spark, f"{out}/quarantine", top, bad)
         store = versions.commit_version(spark, root, top,
                                         upsert(store, current_incoming(pending, movies)))
     return store.select(*OUTPUT_COLS)

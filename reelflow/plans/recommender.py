@@ -33,14 +33,24 @@ def split_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.split_sizes(model.hash_split(current_ratings(spark, base_dir)))
 
 
+def load_model(spark: SparkSession, model_dir: str) -> ALSModel | None:
+    """The model committed under ``model_dir`` by ``fit_or_load``, or None."""
+    saved = versions.committed_paths(spark, model_dir).get(0)
+    return ALSModel.load(saved) if saved is not None else None
+
+
 def fit_or_load(triples: DataFrame, model_dir: str, **als_args) -> ALSModel:
     """Load the model saved at ``model_dir`` if a previous run finished it,
     otherwise fit and save it there."""
-    if versions.read_if_exists(triples.sparkSession, f"{model_dir}/userFactors") is not None:
-        return ALSModel.load(model_dir)
+    spark = triples.sparkSession
+    saved = load_model(spark, model_dir)
+    if saved is not None:
+        return saved
     fitted = model.fit_als(triples, **als_args)
-    fitted.write().overwrite().save(model_dir)
-    return ALSModel.load(model_dir)
+    path = versions.fresh_path(model_dir, 0)
+    fitted.write().save(path)
+    versions.record_commit(spark, model_dir, 0, path)
+    return ALSModel.load(path)
 
 
 def _train_triples(split: DataFrame) -> DataFrame:
@@ -276,8 +286,7 @@ def publish_recommendation_lists(spark: SparkSession, user_factors: DataFrame,
     first unfinished slice and never writes a user twice.
     """
     root = f"{out_dir}/lists"
-    done = versions.read_if_exists(spark, f"{root}/_progress")
-    finished = {int(r[0]) for r in done.select("version").distinct().collect()} if done else set()
+    finished = versions.committed_paths(spark, root)
     slice_of = F.pmod(F.xxhash64("id"), F.lit(n_slices))
     for s in range(n_slices):
         if s in finished:
@@ -285,7 +294,7 @@ def publish_recommendation_lists(spark: SparkSession, user_factors: DataFrame,
         part = user_factors.where(slice_of == s)
         lists = recommend.recommendation_lists(recommend.recommend_top_k(part, item_factors, k))
         versions.commit_version(spark, root, s, lists)
-    return spark.read.parquet(*[versions.version_path(root, s) for s in range(n_slices)])
+    return spark.read.parquet(*versions.committed_paths(spark, root).values())
 
 
 def recommend_pipeline(spark: SparkSession, base_dir: str, user_id: int | None = None,

@@ -91,7 +91,7 @@ def write_ratings_csv(ratings: DataFrame, path: str) -> None:
     secs = F.floor(F.unix_micros(F.col("rated_at").cast("timestamp")) / 1_000_000)
     (ratings.select(F.col("user_id").alias("userId"), F.col("movie_id").alias("movieId"),
                     F.col("rating"), secs.cast("bigint").alias("timestamp"))
-     .write.mode("overwrite").option("header", True).option("nullValue", "")
+     .write.mode("errorifexists").option("header", True).option("nullValue", "")
      .csv(path))
 
 
@@ -111,7 +111,7 @@ def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_movies_csv(movies: DataFrame, path: str) -> None:
     """Export the catalog as RFC 4180 CSV (quotes doubled, edge blanks kept)."""
     (movies.select(F.col("movie_id").alias("movieId"), "title", "genres")
-     .write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
+     .write.mode("errorifexists").option("header", True).option("quote", '"').option("escape", '"')
      .option("quoteAll", False).option("nullValue", "").option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))

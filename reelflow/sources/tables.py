@@ -76,6 +76,7 @@ def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, base_dir, n) for n in names]
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Publish ``df`` as Parquet at ``path``."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Publish ``df`` as Parquet at ``path``, a folder that must not exist yet
+    (nothing already there is ever replaced)."""
     df.write.mode(mode).parquet(path)

@@ -109,8 +109,7 @@ def test_als_quality_and_reload(spark, sf001, tmp_path):
     base = model.mean_baseline_rmse(sp.where("split = 'train'"), sp.where("split = 'test'")).first()
     assert report.n_train + report.n_test == cur.count()
     assert report.rmse <= 0.85 and report.rmse < base.rmse
-    from pyspark.ml.recommendation import ALSModel
-    reloaded = ALSModel.load(f"{out}/model")
+    reloaded = recommender.load_model(spark, f"{out}/model")
     users, items = model.factor_tables(reloaded)
     again = model.rmse(sp.where("split = 'test'"), users, items).first()
     assert abs(again.rmse - report.rmse) < 1e-9 and again.n_scored == report.n_scored

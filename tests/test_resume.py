@@ -65,6 +65,23 @@ def test_stream_restart_neither_loses_nor_repeats(spark, tmp_path):
     got = _rows(jobs.current_ratings(spark, out))
     want = _rows(cleaning.clean_ratings(spark.createDataFrame(everything, SCHEMAS["ratings"]), movies))
     assert got == want
-    bad = spark.read.parquet(f"{out}/quarantine")
+    bad = jobs.read_log(spark, f"{out}/quarantine", "reason string")
     assert bad.count() == 1 and bad.first().reason == "rating_out_of_range"
-    assert spark.read.parquet(f"{out}/changes").select("epoch").distinct().count() == 3
+    assert jobs.read_log(spark, f"{out}/changes", "user_id bigint").select("epoch").distinct().count() == 3
+
+
+def test_replayed_epoch_writes_nothing_again(spark, tmp_path):
+    root = str(tmp_path / "log")
+    first = spark.createDataFrame([(1,)], "x int")
+    jobs.write_epoch(spark, root, 0, first)
+    jobs.write_epoch(spark, root, 0, spark.createDataFrame([(2,), (3,)], "x int"))
+    assert [tuple(r) for r in jobs.read_log(spark, root, "x int").collect()] == [(1, 0)]
+
+
+def test_versions_never_replace_a_committed_folder(spark, tmp_path):
+    root = str(tmp_path / "t")
+    versions.commit_version(spark, root, 0, spark.createDataFrame([(1,)], "x int"))
+    versions.commit_version(spark, root, 0, spark.createDataFrame([(2,)], "x int"))
+    paths = versions.committed_paths(spark, root)
+    assert [r.x for r in versions.read_version(spark, root, 0).collect()] == [2]
+    assert len(list((tmp_path / "t" / "v=0").iterdir())) == 2 and len(paths) == 1
