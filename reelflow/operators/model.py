@@ -59,8 +59,8 @@ def als_estimator(rank: int = ALS_RANK, max_iter: int = ALS_ITERATIONS, reg: flo
                   checkpoint_interval: int = 5) -> ALS:
     """Explicit-feedback ALS with regularisation scaled by each id's rating count.
 
-    ``num_blocks`` sets both user and item blocks (the ALS shuffle width); by
-    default Spark picks it from the input's partitioning.
+    ``num_blocks`` sets both user and item blocks (the ALS shuffle width);
+    ``fit_als`` defaults it to the cluster's parallelism.
     """
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, alpha=1.0, implicitPrefs=False,
               seed=seed, userCol="user", itemCol="movie", ratingCol="rating",
@@ -72,8 +72,19 @@ def als_estimator(rank: int = ALS_RANK, max_iter: int = ALS_ITERATIONS, reg: flo
     return als
 
 
+def default_blocks(spark) -> int:
+    """ALS blocks for both sides: one per core of the cluster, at least 10.
+
+    Each ALS half-iteration runs one task per block, so a fixed small count
+    would leave most of a large cluster idle on a large log.
+    """
+    return max(10, spark.sparkContext.defaultParallelism)
+
+
 def fit_als(triples: DataFrame, **kwargs) -> ALSModel:
     """Fit ALS on typed triples ``(user int, movie int, rating double)``."""
+    if kwargs.get("num_blocks") is None:
+        kwargs["num_blocks"] = default_blocks(triples.sparkSession)
     return als_estimator(**kwargs).fit(triples)
 
 
