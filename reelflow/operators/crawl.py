@@ -144,10 +144,13 @@ def frontier_distinct(frontier: DataFrame, cap: int | None = DEFAULT_CAP) -> Dat
     first = (frontier.groupBy("crawl_id", "url")
              .agg(F.min(F.struct("k1", "k2")).alias("_k"), F.max("d").alias("d"))
              .select("crawl_id", "d", "url", F.col("_k.k1").alias("k1"), F.col("_k.k2").alias("k2")))
+    if cap is None:
+        # No limit: number each crawl's frontier with the distributed ranking,
+        # so a crawl of any size is spread over many tasks.
+        ranked = rank_within(first, ["crawl_id"], [F.asc("k1"), F.asc("k2")], "ord")
+        return ranked.select("crawl_id", "d", "ord", "k1", "k2", "url")
     w = Window.partitionBy("crawl_id").orderBy("k1", "k2")
-    ranked = first.withColumn("_rn", F.row_number().over(w))
-    if cap is not None:
-        ranked = ranked.where(F.col("_rn") <= int(cap))
+    ranked = first.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= int(cap))
     return ranked.select("crawl_id", "d", (F.col("_rn") - 1).cast("int").alias("ord"),
                          "k1", "k2", "url")
 

@@ -154,3 +154,12 @@ def test_tree_links_match_token_links_on_pages(spark, sf001):
     flat = crawling.extract_links(spark, sf001).select("page_id", "pos", "href")
     tree = crawling.extract_links_tree_repair(spark, sf001).select("page_id", "pos", "href")
     assert flat.exceptAll(tree).count() == 0 and tree.exceptAll(flat).count() == 0
+
+
+def test_uncapped_frontier_keeps_every_first_occurrence(spark):
+    seeds = spark.createDataFrame(
+        [(1, 1, i, f"http://s.example/{i % 7}", 2) for i in range(30)] + [(99, 2, 0, "http://t.example/", 2)],
+        "seed_id bigint, crawl_id bigint, seed_pos int, url string, max_depth int")
+    got = sorted((r.crawl_id, r.ord, r.k1, r.url)
+                 for r in C.frontier_distinct(C.seed_frontier(seeds), None).collect())
+    assert got == [(1, i, i, f"http://s.example/{i}") for i in range(7)] + [(2, 0, 0, "http://t.example/")]
