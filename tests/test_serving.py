@@ -1,6 +1,5 @@
 """Laws of the jobs that fit ALS, checked on held-out data and on their outputs."""
 
-
 from reelflow.operators import cleaning
 from reelflow.plans import recommender
 from reelflow.sources.tables import read_table
