@@ -3,6 +3,9 @@ work folder that jobs use for checkpoints and published tables."""
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,11 +37,35 @@ def local_session(app_name: str = "reelflow", cores: str = "*", shuffle_partitio
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    distribute_package(spark)
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def distribute_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Pandas UDFs and ``mapInPandas`` functions live in this package, so the
+    workers must be able to import it. When it is not installed on the
+    cluster's nodes, this zips the package on the Spark driver and ships it
+    with ``SparkContext.addPyFile`` (once per application).
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="reelflow-package-")
+    archive = shutil.make_archive(os.path.join(staging, "reelflow"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
