@@ -52,35 +52,43 @@ def _seeds(spark, base_dir):
 
 
 def latest_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest stored fetch of every URL (fragment ignored)."""
     return C.latest_pages(_pages(spark, base_dir))
 
 
 def validate_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crawl seeds normalised, with their first failed rule."""
     return C.validate_seeds(_seeds(spark, base_dir))
 
 
 def fetch_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each seed's stored HTML body or an error value."""
     return C.fetch_pages(C.validate_seeds(_seeds(spark, base_dir)),
                          C.latest_pages(_pages(spark, base_dir)))
 
 
 def extract_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The href of every anchor of every stored HTML page, in order."""
     return L.extract_links(C.html_pages(C.latest_pages(_pages(spark, base_dir))))
 
 
 def resolve_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every extracted href resolved against its page, or an error value."""
     return C.page_links(C.latest_pages(_pages(spark, base_dir)))
 
 
 def collect_strict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per page: all links in order, or the first error."""
     return L.collect_strict(resolve_links(spark, base_dir))
 
 
 def collect_forgiving(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per page: the good links in order and every error."""
     return L.collect_forgiving(resolve_links(spark, base_dir))
 
 
 def page_outlinks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strict outlinks of every stored URL, or its fetch or link error."""
     latest = C.latest_pages(_pages(spark, base_dir))
     return C.page_outlinks(latest, C.page_links(latest))
 
@@ -153,17 +161,20 @@ def crawl_forgiving(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 
 def reachable_pages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every URL reachable from each crawl's seeds within its depth, with hop count."""
     out = out_dir or job_dir(spark, "reachable_pages")
     store = PageStore(spark, base_dir, out)
     return C.reachable(C.seed_frontier(_seeds(spark, base_dir)), store.strict_edges(), out)
 
 
 def page_link_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page-to-page edges of the stored link graph with anchor counts."""
     latest = C.latest_pages(_pages(spark, base_dir))
     return C.page_link_edges(latest, C.page_links(latest))
 
 
 def dead_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid web links whose target is missing or failed when fetched."""
     latest = C.latest_pages(_pages(spark, base_dir))
     return C.dead_links(latest, C.page_links(latest))
 

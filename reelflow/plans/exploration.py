@@ -28,72 +28,88 @@ def default_user(spark: SparkSession, base_dir: str) -> int:
 
 
 def distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of distinct users in the rating log."""
     return explore.distinct_users(_ratings(spark, base_dir))
 
 
 def distinct_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of distinct rated titles in the log (not the catalog size)."""
     return explore.distinct_movies(_ratings(spark, base_dir))
 
 
 def mean_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean of all stored rating values."""
     return explore.mean_rating(_ratings(spark, base_dir))
 
 
 def median_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median rating (rank error 1e-4), a stored value."""
     return explore.median_rating(_ratings(spark, base_dir))
 
 
 def rating_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct users per rating value."""
     return explore.rating_frequency(_ratings(spark, base_dir))
 
 
 def movie_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Highest and lowest rating and distinct raters per rated title."""
     return explore.movie_stats(_ratings(spark, base_dir))
 
 
 def movie_stats_titled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-title statistics with the catalog title."""
     return explore.movie_stats_titled(_ratings(spark, base_dir), _movies(spark, base_dir))
 
 
 def most_rated_movies(spark: SparkSession, base_dir: str, n: int | None = 5) -> DataFrame:
+    """Titles with the most distinct raters, ranked; top n (5 by default)."""
     return explore.most_rated_movies(_ratings(spark, base_dir), _movies(spark, base_dir), n)
 
 
 def user_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored rating rows per user."""
     return explore.user_activity(_ratings(spark, base_dir))
 
 
 def most_active_users(spark: SparkSession, base_dir: str, n: int | None = 20) -> DataFrame:
+    """The n users with the most rating rows (20 by default)."""
     return explore.most_active_users(_ratings(spark, base_dir), n)
 
 
 def filter_user_ratings(spark: SparkSession, base_dir: str, user_id: int | None = None,
                         threshold: float = 4.0) -> DataFrame:
+    """One user's ratings strictly above a threshold (the most active user by default)."""
     uid = default_user(spark, base_dir) if user_id is None else user_id
     return explore.filter_user_ratings(_ratings(spark, base_dir), uid, threshold)
 
 
 def user_liked_movies(spark: SparkSession, base_dir: str, user_id: int | None = None,
                       threshold: float = 4.0) -> DataFrame:
+    """One user's ratings above a threshold, with catalog titles."""
     uid = default_user(spark, base_dir) if user_id is None else user_id
     return explore.user_liked_movies(_ratings(spark, base_dir), _movies(spark, base_dir), uid,
                                      threshold)
 
 
 def ratings_preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """The first n rows of the log in a fixed order."""
     return explore.ratings_preview(_ratings(spark, base_dir), n)
 
 
 def rating_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quartiles and deciles of valid ratings per title and overall."""
     valid = cleaning.valid_ratings(_ratings(spark, base_dir), _movies(spark, base_dir))
     return explore.rating_quantiles(valid)
 
 
 def movie_genres(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per title and canonical genre."""
     return cleaning.movie_genres(_movies(spark, base_dir))
 
 
 def rating_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invalid rating rows with their first failed rule."""
     return cleaning.rating_quarantine(_ratings(spark, base_dir), _movies(spark, base_dir))
 
 
@@ -156,6 +172,7 @@ def genre_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cast_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rating column as 32-bit floats."""
     return explore.rating_units(_ratings(spark, base_dir))
 
 

@@ -19,6 +19,7 @@ from reelflow.sources.tables import read_table, write_table
 
 
 def current_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current rating of every (user, title) pair with a valid row."""
     return cleaning.clean_ratings(read_table(spark, base_dir, "ratings"),
                                   read_table(spark, base_dir, "movies"))
 
@@ -30,6 +31,7 @@ def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def split_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of the training and test parts."""
     return model.split_sizes(model.hash_split(current_ratings(spark, base_dir)))
 
 
@@ -190,6 +192,7 @@ def parse_requests(requests: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def parse_requests_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recommendation form submissions parsed into user ids, genres and errors."""
     return parse_requests(read_table(spark, base_dir, "rec_requests"), current_ratings(spark, base_dir))
 
 
