@@ -4,6 +4,8 @@ explore    profiling aggregates, joins and top-n reports over the raw log
 cleaning   validation, current ratings, quarantine, genres, merges of new ratings
 model      hash split, ALS fitting, scoring, RMSE and tuning
 recommend  top-k by factor score (all users, unseen titles, genres), similar titles
+topk       the blocked top-k scoring engine behind recommend
+ranking    dense numbering of rows in a total order without a single-task window
 links      link extraction from HTML, URL resolution, strict and forgiving collection
 crawl      page store lookups, frontiers, breadth-first crawls, link graph reports
 """

@@ -1,4 +1,5 @@
-"""Readers and writers: declared schemas for every table, Parquet and CSV I/O."""
+"""Readers and writers: declared schemas for every table, Parquet and CSV I/O,
+SQL over registered views, and append-only versioned tables."""
 
 from reelflow.sources.tables import SCHEMAS, read_table, read_tables, write_table
 
