@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same
-from reelflow.operators import model, recommend
+from reelflow.operators import cleaning, model, recommend
 from reelflow.operators.topk import top_k
 from reelflow.plans import recommender
 
@@ -137,3 +137,43 @@ def test_top_k_genre_masks_and_ties_match_brute_force(spark):
                         if g is None or (m >> g) & 1)
         want[qid] = [cid for _, cid in scored[:4]]
     assert got == want
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, sf001):
+    cur = recommender.current_ratings(spark, sf001)
+    split = model.hash_split(cur).checkpoint(eager=True)
+    triples, _ = cleaning.rating_triples(split.where("split = 'train'"))
+    return split, model.fit_als(triples)
+
+
+def test_factor_scoring_agrees_with_als_model(spark, fitted):
+    split, als = fitted
+    users, items = model.factor_tables(als)
+    test = split.where("split = 'test'")
+    ours = {(r.user_id, r.movie_id): r.prediction
+            for r in model.predict_ratings(test, users, items).collect()}
+    theirs = als.transform(test.select(F.col("user_id").cast("int").alias("user"),
+                                       F.col("movie_id").cast("int").alias("movie"))).collect()
+    theirs = {(r.user, r.movie): r.prediction for r in theirs}
+    assert ours.keys() == theirs.keys()
+    assert max(abs(ours[k] - theirs[k]) for k in ours) < 1e-4
+
+
+def test_top_k_agrees_with_als_recommendations(spark, fitted):
+    _, als = fitted
+    users, items = model.factor_tables(als)
+    some = users.orderBy("id").limit(50)
+    ours = {}
+    for r in recommend.recommend_top_k(some, items, 10).collect():
+        ours.setdefault(r.user_id, {})[r.movie_id] = r.score
+    subset = some.select(F.col("id").cast("int").alias("user"))
+    theirs = {}
+    for row in als.recommendForUserSubset(subset, 10).collect():
+        theirs[row.user] = {rec.movie: rec.rating for rec in row.recommendations}
+    assert ours.keys() == theirs.keys()
+    for u in ours:
+        # Same scores rank for rank; ids may differ only between equal scores.
+        assert sorted(ours[u].values(), reverse=True) == pytest.approx(
+            sorted(theirs[u].values(), reverse=True), abs=1e-4)
+        assert len(set(ours[u]) ^ set(theirs[u])) <= 2
