@@ -190,11 +190,13 @@ def run_crawl(level0: DataFrame, edges: DataFrame, work_dir: str, cap: int | Non
     root = f"{work_dir}/levels"
     last = versions.last_version(spark, root)
     if last is None:
-        versions.commit_version(spark, root, 0, level0.select("crawl_id", "d", "k1", "k2", "url"))
+        current = versions.commit_version(spark, root, 0,
+                                          level0.select("crawl_id", "d", "k1", "k2", "url"))
         last = 0
+    else:
+        current = versions.read_version(spark, root, last)
     max_d = versions.read_version(spark, root, 0).agg(F.max("d")).first()[0] or 0
     for i in range(last, max_d - 1):
-        current = versions.read_version(spark, root, i)
         exp = frontier_distinct(current.where(F.col("d") > i + 1), cap)
         if ok_keys is not None:
             flagged = exp.join(ok_keys.select(F.col("fetch_key").alias("_fk"), F.lit(True).alias("ok")),
@@ -203,13 +205,9 @@ def run_crawl(level0: DataFrame, edges: DataFrame, work_dir: str, cap: int | Non
                 spark, f"{work_dir}/expanded", i,
                 flagged.select("crawl_id", F.lit(i).alias("level"), "ord", "url",
                                F.coalesce("ok", F.lit(False)).alias("ok")))
-        versions.commit_version(spark, root, i + 1, expand(exp, edges))
-    n_levels = max(last + 1, max_d)
-    parts = [versions.read_version(spark, root, i).withColumn("level", F.lit(i))
-             for i in range(n_levels)]
-    levels = parts[0]
-    for p in parts[1:]:
-        levels = levels.unionByName(p)
+        current = versions.commit_version(spark, root, i + 1, expand(exp, edges))
+    levels = versions.read_all(spark, root, "crawl_id bigint, d int, k1 int, k2 int, url string",
+                               "level")
     return number_levels(levels.where(F.col("level") < F.col("d")))
 
 
