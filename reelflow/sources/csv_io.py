@@ -87,8 +87,12 @@ def read_ratings_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
 
 
 def write_ratings_csv(ratings: DataFrame, path: str) -> None:
-    """Export ``user_id, movie_id, rating, rated_at`` as a ratings CSV."""
-    secs = F.floor(F.unix_micros(F.col("rated_at").cast("timestamp")) / 1_000_000)
+    """Export ``user_id, movie_id, rating, rated_at`` as a ratings CSV; the
+    timestamp is whole seconds since 1970-01-01 00:00:00 of the wall-clock time,
+    whatever the session time zone."""
+    t = F.col("rated_at")
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    secs = days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
     (ratings.select(F.col("user_id").alias("userId"), F.col("movie_id").alias("movieId"),
                     F.col("rating"), secs.cast("bigint").alias("timestamp"))
      .write.mode("errorifexists").option("header", True).option("nullValue", "")

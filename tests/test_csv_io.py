@@ -30,3 +30,20 @@ def test_movies_csv_rejects_repeated_ids(spark, tmp_path):
     path.write_text('movieId,title,genres\n1,a,Drama\n1,b,War\n', encoding="utf-8")
     with pytest.raises(ValueError):
         csv_io.read_movies_csv(spark, str(path))
+
+
+def test_ratings_csv_round_trip_ignores_session_time_zone(spark, tmp_path):
+    import datetime as dt
+    rows = [(1, 2, 4.0, dt.datetime(2024, 3, 10, 2, 30, 5, 999999)), (3, 4, None, None)]
+    df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, "
+                                     "rated_at timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        csv_io.write_ratings_csv(df, str(tmp_path / "r"))
+        back, bad = csv_io.read_ratings_csv(spark, str(tmp_path / "r"))
+        got = sorted(tuple(r) for r in back.collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [(1, 2, 4.0, dt.datetime(2024, 3, 10, 2, 30, 5)), (3, 4, None, None)]
+    assert bad.count() == 0
