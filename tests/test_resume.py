@@ -85,3 +85,15 @@ def test_versions_never_replace_a_committed_folder(spark, tmp_path):
     paths = versions.committed_paths(spark, root)
     assert [r.x for r in versions.read_version(spark, root, 0).collect()] == [2]
     assert len(list((tmp_path / "t" / "v=0").iterdir())) == 2 and len(paths) == 1
+
+
+def test_compacted_snapshot_equals_current_view(spark, tmp_path):
+    movies = spark.createDataFrame([(1, "a")], "movie_id bigint, title string")
+    t0 = dt.datetime(2024, 5, 1)
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for rows in ([(1, 1, 2.0, t0, t0)], [(1, 1, 3.0, t0 + dt.timedelta(hours=1), t0)]):
+        spark.createDataFrame(rows, SCHEMAS["ratings"]).write.mode("append").parquet(src)
+        jobs.ingest_ratings(jobs.source_stream(spark, src, "ratings"), movies, out).awaitTermination()
+    snapshot = jobs.compact(spark, out, str(tmp_path / "snapshot"))
+    assert _rows(snapshot) == _rows(jobs.current_ratings(spark, out))
+    assert [r.rating for r in snapshot.collect()] == [3.0]
