@@ -47,3 +47,24 @@ def test_ratings_csv_round_trip_ignores_session_time_zone(spark, tmp_path):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [(1, 2, 4.0, dt.datetime(2024, 3, 10, 2, 30, 5)), (3, 4, None, None)]
     assert bad.count() == 0
+
+
+def test_line_numbers_hold_across_file_splits(spark, tmp_path):
+    # made-up export with a bad line every 37 lines, split into many small blocks
+    lines = ["userId,movieId,rating,timestamp"]
+    for i in range(1, 400):
+        lines.append(f"bad line {i}" if i % 37 == 0 else f"{i},{i % 11},3.5,{1600000000 + i}")
+    (tmp_path / "a.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("\n".join(lines[:50]) + "\n", encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        rows, bad = csv_io.read_ratings_csv(spark, str(tmp_path))
+        got_bad = sorted((r.file.rsplit("/", 1)[-1], r.line_no, r.value) for r in bad.collect())
+        n_rows = rows.count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = sorted([("a.csv", i + 1, f"bad line {i}") for i in range(37, 400, 37)]
+                  + [("b.csv", 38, "bad line 37")])
+    assert got_bad == want
+    assert n_rows == (399 - 10) + (49 - 1)
