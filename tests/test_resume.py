@@ -2,10 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from reelflow.operators import cleaning
 from reelflow.operators import crawl as C
-from reelflow.plans import crawling, recommender
+from reelflow.plans import crawling, ingest, recommender
 from reelflow.sources import versions
 from reelflow.sources.tables import SCHEMAS
 from reelflow.streaming import jobs
@@ -97,3 +98,23 @@ def test_compacted_snapshot_equals_current_view(spark, tmp_path):
     snapshot = jobs.compact(spark, out, str(tmp_path / "snapshot"))
     assert _rows(snapshot) == _rows(jobs.current_ratings(spark, out))
     assert [r.rating for r in snapshot.collect()] == [3.0]
+
+
+def test_merge_resumes_after_the_last_merged_batch(spark, sf001, tmp_path):
+    base = tmp_path / "tables"
+    incoming = spark.read.parquet(f"{sf001}/incoming_ratings.parquet")
+    top = incoming.agg(F.max("batch_no")).first()[0]
+    spark.read.parquet(f"{sf001}/ratings.parquet").write.parquet(str(base / "ratings.parquet"))
+    spark.read.parquet(f"{sf001}/movies.parquet").write.parquet(str(base / "movies.parquet"))
+    # First delivery: only the early batches have arrived.
+    incoming.where(F.col("batch_no") <= top // 2).write.parquet(str(base / "incoming_ratings.parquet"))
+    out = str(tmp_path / "store")
+    ingest.merge_incoming(spark, str(base), out)
+    assert versions.last_version(spark, f"{out}/store") == top // 2
+    # Later delivery: the full table; the rerun merges only the new batches.
+    incoming.write.mode("append").parquet(str(base / "incoming_ratings.parquet"))
+    resumed = _rows(ingest.merge_incoming(spark, str(base), out))
+    assert versions.last_version(spark, f"{out}/store") == top
+    movies = spark.read.parquet(f"{sf001}/movies.parquet")
+    once = cleaning.merge_ratings(spark.read.parquet(f"{sf001}/ratings.parquet"), incoming, movies)
+    assert resumed == _rows(once)
