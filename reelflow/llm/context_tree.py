@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 from reelflow.llm.corpus import held_out, read_corpus, written
 
 #: Bytes before a byte that may tell it.
-DEPTH = 4
+DEPTH = 5
 
 #: Text bytes in a bucket, and those that a task turns into strings at a time.
 BUCKET_BYTES = 32_000_000

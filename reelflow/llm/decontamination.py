@@ -18,8 +18,11 @@ from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.llm.corpus import read_corpus
@@ -133,7 +136,7 @@ class ItemSearch:
                 yield signature
 
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, int]]:
-        """Row, item id, first word, words and edits of the best match of each item in each text."""
+        """Row, number of the item, first word, words and edits of the best match of each item in each text."""
         if not self.items:
             return
         numbered = [np.fromiter(map(self.number.get, w := words_of(t), repeat(0)), np.int64, len(w)) for t in texts]
@@ -194,7 +197,23 @@ class ItemSearch:
                 found = (cost, int(low - begin[row]) + first, end - first)
                 best[row, item] = min(best.get((row, item), found), found)
         for (row, item), (cost, first, n) in sorted(best.items()):
-            yield row, self.items[item][0], first, n, cost
+            yield row, item, first, n, cost
+
+
+def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, list[bytes]]]]:
+    """The items of ``benchmark`` (item_id, text) that hold text, in blocks of bounded size."""
+    items = benchmark.where("length(text) > 0").select("item_id", "text").distinct()
+    blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS)
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
+        yield [(r.item_id, words_of(r.text)) for r in rows]
+
+
+def parts(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of ``texts`` of about ``SEARCHED_BYTES`` each."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = (np.flatnonzero(np.diff(size // SEARCHED_BYTES)) + 1).tolist()
+    return zip([0, *cuts], [*cuts, len(texts)])
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -208,36 +227,48 @@ def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     each against all documents.
     """
     spark = docs.sparkSession
-    items = benchmark.where("length(text) > 0").select("item_id", "text").distinct()
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = -(-chars // BLOCK_CHARS)
     found = spark.createDataFrame([], MATCH)
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        shared = spark.sparkContext.broadcast([(r.item_id, words_of(r.text)) for r in rows])
+    for block in item_blocks(benchmark):
+        shared = spark.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = ItemSearch(shared.value, similarity)
-            size = {}
-            for id_, words in index.items:
-                size[id_] = max(size.get(id_, 0), len(words))
             for batch in batches:
-                size_so_far = np.cumsum(np.array([len(t.as_buffer() or b"") if t.is_valid else 0 for t in batch["text"]], np.int64))
-                cuts = np.flatnonzero(np.diff(size_so_far // SEARCHED_BYTES)) + 1
-                for at, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
-                    part = batch.slice(at, end - at)
-                    hits = list(index.search(part["text"].to_pylist()))
+                for low, high in parts(batch["text"]):
+                    hits = list(index.search(batch["text"][low:high].to_pylist()))
                     row, item, first, n, edits = map(list, zip(*hits)) if hits else ([], [], [], [], [])
+                    alike = [1 - e / index.lengths[i] for e, i in zip(edits, item)]
                     yield pa.RecordBatch.from_pydict({
-                        "doc_id": part["doc_id"].take(pa.array(row, pa.int64())), "item_id": pa.array(item, pa.int64()),
+                        "doc_id": batch["doc_id"][low:high].take(pa.array(row, pa.int64())),
+                        "item_id": pa.array([index.items[i][0] for i in item], pa.int64()),
                         "first_word": pa.array(first, pa.int64()), "n_words": pa.array(n, pa.int64()),
-                        "edits": pa.array(edits, pa.int64()),
-                        "similarity": pa.array([1 - e / size[i] for e, i in zip(edits, item)], pa.float64())})
+                        "edits": pa.array(edits, pa.int64()), "similarity": pa.array(alike, pa.float64())})
 
         found = found.unionByName(docs.select("doc_id", "text").mapInArrow(search, MATCH))
     return found
 
 
+def _holds_item(text: Column, block: Broadcast, similarity: float) -> Column:
+
+    @F.pandas_udf("boolean")
+    def holds(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        index = ItemSearch(block.value, similarity)
+        for texts in batches:
+            held = np.zeros(len(texts), bool)
+            for low, high in parts(pa.array(texts, pa.string())):
+                held[[low + hit[0] for hit in index.search(texts.iloc[low:high].tolist())]] = True
+            yield pd.Series(held)
+
+    return holds(text)
+
+
+def without_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The rows of ``docs`` that hold no item of ``benchmark``, with all their columns."""
+    for block in item_blocks(benchmark):
+        docs = docs.where(~_holds_item(F.col("text"), docs.sparkSession.sparkContext.broadcast(block), similarity))
+    return docs
+
+
 def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark items found in all documents."""
     return find_items(read_corpus(spark, base_dir, "documents"), read_corpus(spark, base_dir, "benchmark"))
