@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+DEFAULT_CHECKPOINT_DIR = "/tmp/checkpoints/reelflow"
 
 
 def local_session(app_name: str = "reelflow", cores: str = "*", shuffle_partitions: int = 8,
@@ -71,7 +72,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs keep level checkpoints, saved models and published tables below it,
     so it must be a folder every executor can reach (HDFS, S3, a shared mount).
+    Where the setting is missing, a folder on the default file system serves.
     """
+    distribute_package(spark)
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get(CHECKPOINT_CONF, None)
@@ -79,7 +82,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir() or root
     if not root:
-        raise ValueError(f"{CHECKPOINT_CONF} is not set; point it at a shared folder")
+        # Without a scheme Spark takes the path on its default file system.
+        spark.sparkContext.setCheckpointDir(DEFAULT_CHECKPOINT_DIR)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
