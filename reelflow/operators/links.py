@@ -11,7 +11,9 @@ plain group-by on page id with ordered lists, bounded by the links of a page.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from html.entities import html5
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -29,6 +31,20 @@ LINK_SCHEMA = T.StructType([
 ])
 
 
+_REFERENCE = re.compile(r"&([A-Za-z][A-Za-z0-9]*)(?![A-Za-z0-9])([;=]?)")
+
+
+def _keep_plain_ampersands(html: str) -> str:
+    """Escape what looks like a character reference but is text in an attribute,
+    such as ``&region=us``: HTML decodes a name there only if it ends with ``;``
+    or neither ``=``, a letter nor a digit follows it."""
+    def keep(m: re.Match) -> str:
+        name, after = m.groups()
+        known = f"{name};" in html5 if after == ";" else after != "=" and name in html5
+        return m[0] if known else f"&amp;{m[0][1:]}"
+    return _REFERENCE.sub(keep, html)
+
+
 class _AnchorParser(HTMLParser):
     """Collects the href of every ``a`` start tag, in document order."""
 
@@ -50,7 +66,7 @@ def anchor_hrefs(html: str | None) -> list[str]:
     if not html:
         return []
     parser = _AnchorParser()
-    parser.feed(html)
+    parser.feed(_keep_plain_ampersands(html))
     parser.close()
     return parser.hrefs
 
@@ -179,7 +195,7 @@ def tree_anchors(html: str | None) -> list[tuple[str, int, str | None]]:
     if not html:
         return []
     parser = _TreeAnchorParser()
-    parser.feed(html)
+    parser.feed(_keep_plain_ampersands(html))
     parser.close()
     return parser.anchors
 

@@ -28,6 +28,7 @@ ALS_RANK = 20
 ALS_ITERATIONS = 15
 ALS_REG = 0.1
 ALS_SEED = 12345
+ALS_BLOCKS = 10
 
 
 def with_bucket(current: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
@@ -55,36 +56,23 @@ def split_sizes(split: DataFrame) -> DataFrame:
 
 
 def als_estimator(rank: int = ALS_RANK, max_iter: int = ALS_ITERATIONS, reg: float = ALS_REG,
-                  seed: int = ALS_SEED, num_blocks: int | None = None,
+                  seed: int = ALS_SEED, num_blocks: int = ALS_BLOCKS,
                   checkpoint_interval: int = 5) -> ALS:
     """Explicit-feedback ALS with regularisation scaled by each id's rating count.
 
-    ``num_blocks`` sets both user and item blocks (the ALS shuffle width);
-    ``fit_als`` defaults it to the cluster's parallelism.
+    ``num_blocks`` sets both user and item blocks. It is part of the model: other
+    blocks give other factors, so it never follows the size of the cluster.
     """
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, alpha=1.0, implicitPrefs=False,
               seed=seed, userCol="user", itemCol="movie", ratingCol="rating",
               coldStartStrategy="drop", nonnegative=False,
               checkpointInterval=checkpoint_interval,
               intermediateStorageLevel="MEMORY_AND_DISK", finalStorageLevel="MEMORY_AND_DISK")
-    if num_blocks:
-        als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
-    return als
-
-
-def default_blocks(spark) -> int:
-    """ALS blocks for both sides: one per core of the cluster, at least 10.
-
-    Each ALS half-iteration runs one task per block, so a fixed small count
-    would leave most of a large cluster idle on a large log.
-    """
-    return max(10, spark.sparkContext.defaultParallelism)
+    return als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
 
 
 def fit_als(triples: DataFrame, **kwargs) -> ALSModel:
     """Fit ALS on typed triples ``(user int, movie int, rating double)``."""
-    if kwargs.get("num_blocks") is None:
-        kwargs["num_blocks"] = default_blocks(triples.sparkSession)
     return als_estimator(**kwargs).fit(triples)
 
 

@@ -15,7 +15,7 @@ from reelflow.operators import crawl as C
 from reelflow.operators import links as L
 from reelflow.session import job_dir
 from reelflow.sources import versions
-from reelflow.sources.tables import read_table, write_table
+from reelflow.sources.tables import read_table
 
 
 class PageStore:
@@ -24,9 +24,10 @@ class PageStore:
     def __init__(self, spark: SparkSession, base_dir: str, work_dir: str):
         self.spark = spark
         self.work_dir = work_dir
-        self.latest = versions.materialise(
-            spark, f"{work_dir}/latest", C.latest_pages(read_table(spark, base_dir, "web_pages")))
-        self.resolved = versions.materialise(spark, f"{work_dir}/links", C.page_links(self.latest))
+        pages = C.latest_pages(read_table(spark, base_dir, "web_pages"))
+        # Page bodies are parsed where they are read; only headers and links are kept.
+        self.latest = versions.materialise(spark, f"{work_dir}/latest", pages.drop("html"))
+        self.resolved = versions.materialise(spark, f"{work_dir}/links", C.page_links(pages))
 
     def _materialised(self, name: str, df: DataFrame) -> DataFrame:
         return versions.materialise(self.spark, f"{self.work_dir}/{name}", df)
@@ -122,10 +123,9 @@ def flatten_recover(spark: SparkSession, base_dir: str, out_dir: str | None = No
     out = out_dir or job_dir(spark, "flatten_recover")
     store = PageStore(spark, base_dir, out)
     batch = _batch_outlinks(spark, base_dir, store)
-    write_table(batch, f"{out}/batch")
-    batch = spark.read.parquet(f"{out}/batch")
-    write_table(batch.where(F.col("error").isNotNull()).select("crawl_id", "ord", "url", "error"),
-                f"{out}/rejects")
+    versions.materialise(spark, f"{out}/batch", batch)
+    batch = versions.read_version(spark, f"{out}/batch", 0)
+    versions.materialise(spark, f"{out}/rejects", batch.where(F.col("error").isNotNull()).select("crawl_id", "ord", "url", "error"))
     flat = (batch.where(F.col("error").isNull())
             .select("crawl_id", "ord", F.posexplode("links").alias("k2", "url")))
     w = Window.partitionBy("crawl_id").orderBy("ord", "k2")
@@ -156,7 +156,7 @@ def crawl_forgiving(spark: SparkSession, base_dir: str, out_dir: str | None = No
     bad = (store.resolved.where(F.col("error").isNotNull())
            .join(store.latest.select("page_id", "url"), "page_id")
            .select("page_id", F.col("url").alias("page_url"), "pos", "href", "error"))
-    write_table(bad, f"{out}/bad_links")
+    versions.materialise(spark, f"{out}/bad_links", bad)
     return C.run_crawl(C.seed_frontier(_seeds(spark, base_dir)), store.forgiving_edges(), out)
 
 
@@ -186,13 +186,13 @@ def crawl_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     out = out_dir or job_dir(spark, "crawl_job")
     seeds = seeds if seeds is not None else _seeds(spark, base_dir)
     validated = C.validate_seeds(seeds)
-    write_table(validated.where(F.col("error").isNotNull()), f"{out}/rejected_seeds")
+    versions.materialise(spark, f"{out}/rejected_seeds", validated.where(F.col("error").isNotNull()))
     store = PageStore(spark, base_dir, out)
     outl = store.outlinks()
     ok_keys = outl.where(F.col("error").isNull()).select("fetch_key")
     result = C.run_crawl(C.seed_frontier(seeds), C.strict_edges(outl), out, C.DEFAULT_CAP, ok_keys)
-    write_table(result, f"{out}/results")
-    result = spark.read.parquet(f"{out}/results")
+    versions.materialise(spark, f"{out}/results", result)
+    result = versions.read_version(spark, f"{out}/results", 0)
     per_seed = (seeds.join(validated.select("seed_id", "error"), "seed_id")
                 .groupBy("crawl_id")
                 .agg(F.count(F.lit(1)).cast("int").alias("n_seeds"),
@@ -209,8 +209,8 @@ def crawl_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                        F.coalesce("n_urls", F.lit(0)).cast("bigint").alias("n_urls"),
                        F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
                        F.coalesce("n_failed", F.lit(0)).cast("bigint").alias("n_failed")))
-    write_table(summary, f"{out}/summary")
-    return spark.read.parquet(f"{out}/summary")
+    versions.materialise(spark, f"{out}/summary", summary)
+    return versions.read_version(spark, f"{out}/summary", 0)
 
 
 def extract_links_tree_repair(spark: SparkSession, base_dir: str) -> DataFrame:

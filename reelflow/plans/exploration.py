@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reelflow.operators import cleaning, explore
 from reelflow.session import job_dir
-from reelflow.sources.tables import read_table, write_table
+from reelflow.sources import versions
+from reelflow.sources.tables import read_table
 
 
 def _ratings(spark, base_dir):
@@ -118,9 +119,9 @@ def clean_ratings(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return the published current ratings."""
     out = out_dir or job_dir(spark, "clean_ratings")
     ratings, movies = _ratings(spark, base_dir), _movies(spark, base_dir)
-    write_table(cleaning.clean_ratings(ratings, movies), f"{out}/current")
-    write_table(cleaning.rating_quarantine(ratings, movies), f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/current")
+    versions.materialise(spark, f"{out}/current", cleaning.clean_ratings(ratings, movies))
+    versions.materialise(spark, f"{out}/quarantine", cleaning.rating_quarantine(ratings, movies))
+    return versions.read_version(spark, f"{out}/current", 0)
 
 
 def rating_triples(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -129,7 +130,7 @@ def rating_triples(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     out = out_dir or job_dir(spark, "rating_triples")
     current = cleaning.clean_ratings(_ratings(spark, base_dir), _movies(spark, base_dir))
     triples, rejects = cleaning.rating_triples(current)
-    write_table(rejects, f"{out}/rejects")
+    versions.materialise(spark, f"{out}/rejects", rejects)
     return triples
 
 
@@ -146,22 +147,23 @@ def ratings_exploration_job(spark: SparkSession, base_dir: str, user_id: int | N
     liked titles. Returns the one-row profile."""
     out = out_dir or job_dir(spark, "ratings_exploration")
     ratings, movies = _ratings(spark, base_dir), _movies(spark, base_dir)
-    profile = ratings.agg(
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("movie_id").alias("n_movies"),
+    # Apart from the distinct counts, the median needs one sketch, not one per user and title.
+    distinct = ratings.agg(F.count_distinct("user_id").alias("n_users"), F.count_distinct("movie_id").alias("n_movies"))
+    centre = ratings.agg(
         F.avg("rating").alias("mean_rating"),
         F.percentile_approx(F.col("rating").cast("float"), 0.5, 10000).cast("double")
         .alias("median_rating"))
-    write_table(explore.movie_stats_titled(ratings, movies), f"{out}/movie_stats_titled")
-    write_table(explore.rating_frequency(ratings), f"{out}/rating_frequency")
+    profile = distinct.join(centre)
+    versions.materialise(spark, f"{out}/movie_stats_titled", explore.movie_stats_titled(ratings, movies))
+    versions.materialise(spark, f"{out}/rating_frequency", explore.rating_frequency(ratings))
     top = explore.most_active_users(ratings, 20)
-    write_table(top, f"{out}/most_active_users")
+    versions.materialise(spark, f"{out}/most_active_users", top)
     uid = user_id
     if uid is None:
-        uid = int(spark.read.parquet(f"{out}/most_active_users").where("rank = 1").first()["user_id"])
-    write_table(explore.user_liked_movies(ratings, movies, uid), f"{out}/user_liked_movies")
-    write_table(profile, f"{out}/profile")
-    return spark.read.parquet(f"{out}/profile")
+        uid = int(versions.read_version(spark, f"{out}/most_active_users", 0).where("rank = 1").first()["user_id"])
+    versions.materialise(spark, f"{out}/user_liked_movies", explore.user_liked_movies(ratings, movies, uid))
+    versions.materialise(spark, f"{out}/profile", profile)
+    return versions.read_version(spark, f"{out}/profile", 0)
 
 
 def genre_popularity(spark: SparkSession, base_dir: str) -> DataFrame:

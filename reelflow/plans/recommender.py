@@ -15,7 +15,7 @@ from reelflow.functions.genres import canonical_genre
 from reelflow.operators import cleaning, model, recommend
 from reelflow.session import job_dir
 from reelflow.sources import versions
-from reelflow.sources.tables import read_table, write_table
+from reelflow.sources.tables import read_table
 
 
 def current_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,7 +43,9 @@ def load_model(spark: SparkSession, model_dir: str) -> ALSModel | None:
 
 def fit_or_load(triples: DataFrame, model_dir: str, **als_args) -> ALSModel:
     """Load the model saved at ``model_dir`` if a previous run finished it,
-    otherwise fit and save it there."""
+    otherwise fit and save it there. ``als_args`` are the settings of
+    ``model.als_estimator`` (rank, max_iter, reg, seed, num_blocks), which Spark
+    saves with the model."""
     spark = triples.sparkSession
     saved = load_model(spark, model_dir)
     if saved is not None:
@@ -60,28 +62,28 @@ def _train_triples(split: DataFrame) -> DataFrame:
     return triples
 
 
-def als_train(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def als_train(spark: SparkSession, base_dir: str, out_dir: str | None = None, **als_args) -> DataFrame:
     """Fit ALS (rank 20, 15 iterations, regularisation 0.1, seed 12345) on the
     training part, save the model and publish both factor tables as
     ``side, id, features``."""
     out = out_dir or job_dir(spark, "als_train")
     split = model.hash_split(current_ratings(spark, base_dir))
-    fitted = fit_or_load(_train_triples(split), f"{out}/model")
-    write_table(model.factors_long(fitted), f"{out}/factors")
-    return spark.read.parquet(f"{out}/factors")
+    fitted = fit_or_load(_train_triples(split), f"{out}/model", **als_args)
+    versions.materialise(spark, f"{out}/factors", model.factors_long(fitted))
+    return versions.read_version(spark, f"{out}/factors", 0)
 
 
 def als_offline_job(spark: SparkSession, base_dir: str, user_id: int | None = None,
-                    out_dir: str | None = None) -> DataFrame:
+                    out_dir: str | None = None, **als_args) -> DataFrame:
     """Validate, split 75/25, fit on the training part, report test RMSE, and
     write ten unseen titled recommendations for one user (by default the user
     with the most current ratings)."""
     out = out_dir or job_dir(spark, "als_offline")
     movies = read_table(spark, base_dir, "movies")
     split = model.hash_split(current_ratings(spark, base_dir))
-    write_table(split, f"{out}/split")
-    split = spark.read.parquet(f"{out}/split")
-    fitted = fit_or_load(_train_triples(split), f"{out}/model")
+    versions.materialise(spark, f"{out}/split", split)
+    split = versions.read_version(spark, f"{out}/split", 0)
+    fitted = fit_or_load(_train_triples(split), f"{out}/model", **als_args)
     users, items = model.factor_tables(fitted)
     test = split.where(F.col("split") == "test")
     sizes = model.split_sizes(split)
@@ -89,15 +91,15 @@ def als_offline_job(spark: SparkSession, base_dir: str, user_id: int | None = No
     report = (sizes.groupBy().pivot("split", ["train", "test"]).agg(F.first("n_rows"))
               .select(F.col("train").alias("n_train"), F.col("test").alias("n_test"))
               .join(err.select("n_scored", "rmse"), how="inner"))
-    write_table(report, f"{out}/report")
+    versions.materialise(spark, f"{out}/report", report)
     uid = user_id
     if uid is None:
         uid = int(split.groupBy("user_id").count()
                   .orderBy(F.desc("count"), F.asc("user_id")).first()["user_id"])
     one = users.where(F.col("id") == F.lit(int(uid)))
     recs = recommend.with_titles(recommend.recommend_unseen(one, items, split), movies)
-    write_table(recs, f"{out}/recommendations")
-    return spark.read.parquet(f"{out}/report")
+    versions.materialise(spark, f"{out}/recommendations", recs)
+    return versions.read_version(spark, f"{out}/report", 0)
 
 
 TUNE_RANKS = (10, 20)
@@ -111,8 +113,8 @@ def als_tune(spark: SparkSession, base_dir: str, ranks=TUNE_RANKS, regs=TUNE_REG
     the chosen setting after refitting it on the whole training part."""
     out = out_dir or job_dir(spark, "als_tune")
     current = model.with_bucket(current_ratings(spark, base_dir))
-    write_table(current, f"{out}/bucketed")
-    current = spark.read.parquet(f"{out}/bucketed")
+    versions.materialise(spark, f"{out}/bucketed", current)
+    current = versions.read_version(spark, f"{out}/bucketed", 0)
     train = current.where(F.col("bucket") < model.TRAIN_BUCKETS)
     fit_part = train.where(F.col("bucket") < model.VALIDATION_FROM)
     val_part = train.where(F.col("bucket") >= model.VALIDATION_FROM)
@@ -138,11 +140,11 @@ def als_tune(spark: SparkSession, base_dir: str, ranks=TUNE_RANKS, regs=TUNE_REG
             for r, g, v in results]
     grid = spark.createDataFrame(
         rows, "rank int, reg double, val_rmse double, chosen boolean, test_rmse double")
-    write_table(grid, f"{out}/grid")
-    return spark.read.parquet(f"{out}/grid")
+    versions.materialise(spark, f"{out}/grid", grid)
+    return versions.read_version(spark, f"{out}/grid", 0)
 
 
-USER_REF_PATTERN = r"^[+-]?[0-9]+$"
+USER_REF_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 # Reference SQL (DuckDB dialect) for parse_requests over rec_requests, ratings, movies.
@@ -239,44 +241,44 @@ def request_replies(answers: DataFrame, parsed: DataFrame) -> DataFrame:
     return lists.select("request_id", F.concat(heading, F.lit("\n"), body).alias("report"))
 
 
-def recommend_requests_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def recommend_requests_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, **als_args) -> DataFrame:
     """Answer every recommendation request from one model fitted once on the
     training part; publish the answers and the text replies."""
     out = out_dir or job_dir(spark, "recommend_requests")
     movies = read_table(spark, base_dir, "movies")
     current = current_ratings(spark, base_dir)
-    write_table(model.hash_split(current), f"{out}/split")
-    split = spark.read.parquet(f"{out}/split")
-    fitted = fit_or_load(_train_triples(split), f"{out}/model")
+    versions.materialise(spark, f"{out}/split", model.hash_split(current))
+    split = versions.read_version(spark, f"{out}/split", 0)
+    fitted = fit_or_load(_train_triples(split), f"{out}/model", **als_args)
     users, items = model.factor_tables(fitted)
     parsed = parse_requests(read_table(spark, base_dir, "rec_requests"), split)
-    write_table(parsed, f"{out}/parsed")
-    parsed = spark.read.parquet(f"{out}/parsed")
+    versions.materialise(spark, f"{out}/parsed", parsed)
+    parsed = versions.read_version(spark, f"{out}/parsed", 0)
     answers = answer_requests(parsed, users, items, split, movies)
-    write_table(answers, f"{out}/answers")
-    answers = spark.read.parquet(f"{out}/answers")
-    write_table(request_replies(answers, parsed), f"{out}/replies")
+    versions.materialise(spark, f"{out}/answers", answers)
+    answers = versions.read_version(spark, f"{out}/answers", 0)
+    versions.materialise(spark, f"{out}/replies", request_replies(answers, parsed))
     return answers.select(*ANSWER_SCHEMA)
 
 
-def recommend_new_users(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def recommend_new_users(spark: SparkSession, base_dir: str, out_dir: str | None = None, **als_args) -> DataFrame:
     """Merge incoming ratings, refit on every merged current rating, and
     recommend ten unseen titles to each user first seen in the incoming data."""
     out = out_dir or job_dir(spark, "recommend_new_users")
     movies = read_table(spark, base_dir, "movies")
     base = read_table(spark, base_dir, "ratings")
     merged = cleaning.merge_ratings(base, read_table(spark, base_dir, "incoming_ratings"), movies)
-    write_table(merged, f"{out}/merged")
-    merged = spark.read.parquet(f"{out}/merged")
+    versions.materialise(spark, f"{out}/merged", merged)
+    merged = versions.read_version(spark, f"{out}/merged", 0)
     triples, _ = cleaning.rating_triples(merged)
-    fitted = fit_or_load(triples, f"{out}/model")
+    fitted = fit_or_load(triples, f"{out}/model", **als_args)
     users, items = model.factor_tables(fitted)
     old = cleaning.valid_ratings(base, movies).select("user_id").distinct()
     new_users = merged.select("user_id").distinct().join(old, "user_id", "left_anti")
     new_factors = users.join(new_users.select(F.col("user_id").alias("id")), "id", "left_semi")
     recs = recommend.recommend_unseen(new_factors, items, merged)
-    write_table(recs, f"{out}/recommendations")
-    return spark.read.parquet(f"{out}/recommendations")
+    versions.materialise(spark, f"{out}/recommendations", recs)
+    return versions.read_version(spark, f"{out}/recommendations", 0)
 
 
 def publish_recommendation_lists(spark: SparkSession, user_factors: DataFrame,
@@ -301,7 +303,7 @@ def publish_recommendation_lists(spark: SparkSession, user_factors: DataFrame,
 
 
 def recommend_pipeline(spark: SparkSession, base_dir: str, user_id: int | None = None,
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, **als_args) -> DataFrame:
     """The whole product for one user: load and validate, split, fit on the
     75 % training part, pick ten unseen titles by score and render the reply.
 
@@ -310,9 +312,9 @@ def recommend_pipeline(spark: SparkSession, base_dir: str, user_id: int | None =
     """
     out = out_dir or job_dir(spark, "recommend_pipeline")
     movies = read_table(spark, base_dir, "movies")
-    write_table(model.hash_split(current_ratings(spark, base_dir)), f"{out}/split")
-    split = spark.read.parquet(f"{out}/split")
-    fitted = fit_or_load(_train_triples(split), f"{out}/model")
+    versions.materialise(spark, f"{out}/split", model.hash_split(current_ratings(spark, base_dir)))
+    split = versions.read_version(spark, f"{out}/split", 0)
+    fitted = fit_or_load(_train_triples(split), f"{out}/model", **als_args)
     users, items = model.factor_tables(fitted)
     uid = user_id
     if uid is None:
@@ -320,5 +322,5 @@ def recommend_pipeline(spark: SparkSession, base_dir: str, user_id: int | None =
                   .orderBy(F.desc("count"), F.asc("user_id")).first()["user_id"])
     one = users.where(F.col("id") == F.lit(int(uid)))
     titled = recommend.with_titles(recommend.recommend_unseen(one, items, split), movies)
-    write_table(recommend.recommendation_report(titled), f"{out}/reply")
-    return spark.read.parquet(f"{out}/reply")
+    versions.materialise(spark, f"{out}/reply", recommend.recommendation_report(titled))
+    return versions.read_version(spark, f"{out}/reply", 0)

@@ -70,13 +70,14 @@ def read_ratings_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     lines = numbered_lines(spark, path).where(F.col("value") != RATINGS_HEADER)
     fields = F.split(F.col("value"), ",", -1)
     ok = F.size(fields) == len(RATINGS_FIELDS)
-    for i, (_, pattern, _) in enumerate(RATINGS_FIELDS):
-        ok = ok & F.coalesce(fields[i].rlike(pattern), F.lit(False))
+    for i, (_, pattern, kind) in enumerate(RATINGS_FIELDS):
+        fits = (fields[i] == "") | fields[i].try_cast(kind).isNotNull()
+        ok = ok & F.coalesce(fields[i].rlike(pattern) & fits, F.lit(False))
     tagged = lines.withColumn("_ok", ok).withColumn("_f", fields)
 
     def typed(i: int, kind: str) -> F.Column:
         v = F.col("_f")[i]
-        return F.when(v != "", v.cast(kind))
+        return v.try_cast(kind)
 
     rows = tagged.where("_ok").select(
         typed(0, "bigint").alias("user_id"), typed(1, "bigint").alias("movie_id"),
@@ -103,7 +104,7 @@ def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
     """The catalog from an RFC 4180 CSV; raises ValueError on a repeated movie_id."""
     movies = (spark.read.schema(MOVIES_CSV_SCHEMA)
               .option("header", True).option("quote", '"').option("escape", '"')
-              .option("mode", "FAILFAST").option("nullValue", "").option("emptyValue", "")
+              .option("multiLine", True).option("mode", "FAILFAST").option("nullValue", "").option("emptyValue", "")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .csv(path))
     repeated = movies.groupBy("movie_id").count().where(F.col("count") > 1).limit(1).collect()
