@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.llm.corpus import read_corpus
-from reelflow.llm.tokenizing import CACHED_WORDS, encode_whole, read_tokenizer, text_encoder, tokenizer_path
+from reelflow.llm.tokenizing import CACHED_WORDS, TextEncoder, read_tokenizer, text_encoder, tokenizer_path
 
 #: Documents read to find frequent words, and words in the table sent to every task.
 SAMPLED_DOCUMENTS = 2_000
@@ -41,22 +41,21 @@ def frequent_lengths(docs: DataFrame, tokenizer_json: str, sampled: int = SAMPLE
     top = (sample.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "word").limit(size).select("word"))
     encoder = text_encoder(tokenizer_json)
-    return {r.word: len(encode_whole(encoder.tokenizer, " " + r.word)) // 4 for r in top.toLocalIterator()}
+    return {r.word: len(encoder.encode_word(" " + r.word)) for r in top.toLocalIterator()}
 
 
 class _Lengths(dict):
     """Second tier: word -> token count, filled as words turn up."""
 
-    def __init__(self, tokenizer, frequent: dict[str, int]):
+    def __init__(self, encoder: TextEncoder, frequent: dict[str, int]):
         super().__init__(frequent)
-        self.tokenizer, self.frequent = tokenizer, frequent
+        self.encode_word, self.frequent = encoder.encode_word, frequent
 
     def __missing__(self, word: str) -> int:
         if len(self) >= CACHED_WORDS + len(self.frequent):
             self.clear()
             self.update(self.frequent)
-        n = len(self.tokenizer.encode(" " + word, add_special_tokens=False).ids)
-        self[word] = n
+        n = self[word] = len(self.encode_word(" " + word))
         return n
 
 
@@ -73,12 +72,12 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 512) -> Data
     @F.pandas_udf("long")
     def n_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = text_encoder(tokenizer_json)
-        lengths = _Lengths(encoder.tokenizer, frequent.value)
+        lengths = _Lengths(encoder, frequent.value)
 
         def count(text: str) -> int:
             words = encoder.words(text)
             if words is None:
-                return len(encode_whole(encoder.tokenizer, text)) // 4
+                return len(encoder.encode_ids(text))
             return len(encoder.first[words[0]]) // 4 * bool(words[0]) + sum(map(lengths.__getitem__, words[1:]))
 
         for texts in batches:
