@@ -77,19 +77,18 @@ class _Groups:
                 self.root = nearer
 
 
-def trie_links(values: np.ndarray, first: tuple[int, int], second: tuple[int, int], differing: int,
-               max_bits: int = MAX_BITS) -> np.ndarray:
+def trie_links(values: np.ndarray, first: tuple[int, int], second: tuple[int, int], max_bits: int = MAX_BITS) -> np.ndarray:
     """Join two subtrees of a sorted array of distinct fingerprints.
 
-    ``first`` and ``second`` are index ranges (equal for a subtree with itself)
-    whose upper bits differ in ``differing`` places. Returns for each index the
+    ``first`` and ``second`` are their index ranges, equal for a subtree with
+    itself; the walk begins at the root above both. Returns for each index the
     smallest index that it is linked to through pairs within ``max_bits``, of
     which at most ``max_bits // 2`` stand in the upper half.
     """
     n, groups = len(values), _Groups(len(values))
     near = np.flatnonzero(np.bitwise_count(values[1:] ^ values[:-1]) <= max_bits)
     groups.join(near, near + 1)
-    stack = [(np.array([[*first, *second, differing]]), 0)]
+    stack = [(np.array([[*first, *second, 0]]), 0)]
     ones = {}
     while stack:
         pairs, level = stack.pop()
@@ -141,7 +140,7 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, subtree: int =
         second = (0, len(values)) if low == high else (edge, len(values))
         if edge == 0 or second[0] == second[1]:
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        root = trie_links(values, (0, edge), second, int(low != high), max_bits)
+        root = trie_links(values, (0, edge), second, max_bits)
         linked = np.flatnonzero(root != np.arange(len(root)))
         whole = values if half == 0 else (values << np.uint64(32)) | (values >> np.uint64(32))
         return pd.DataFrame({"a": whole[linked].view(np.int64), "b": whole[root[linked]].view(np.int64)})
