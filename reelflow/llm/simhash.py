@@ -185,11 +185,12 @@ def keep_one_each(docs: DataFrame) -> DataFrame:
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     rows = found.groupBy("component_id", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
     chosen = written(rows.groupBy("component_id").agg(F.min_by(F.struct("doc_id", "text_hash", "copies"), first).alias("c"))
-                     .select(F.col("c.doc_id").alias("_id"), F.col("c.text_hash").alias("_hash"), F.col("c.copies").alias("_copies")),
-                     "simhash").distinct()
-    kept = docs.join(chosen, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")))
-    once = kept.where("_copies = 1").select(docs.columns)
-    return once.unionByName(kept.where("_copies > 1").dropDuplicates(["_id", "_hash"]).select(docs.columns))
+                     .select("c.*"), "simhash").distinct()
+    # The documents travel as one column, so that none of theirs is taken for a key.
+    whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    kept = whole.join(chosen, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))
+    repeated = kept.where("copies > 1").dropDuplicates(["id", "hash"])
+    return kept.where("copies = 1").unionByName(repeated).select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
