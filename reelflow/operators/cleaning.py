@@ -107,17 +107,16 @@ def rating_quarantine(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         .select(*RATING_COLS, "reason")
 
 
-def reduce_current(rows: DataFrame, *extra) -> DataFrame:
-    """One row per (user_id, movie_id): the row with the largest
-    ``current_order_key(*extra)``.
+def reduce_current(rows: DataFrame, *extra, keys: tuple[str, ...] = ("user_id", "movie_id")) -> DataFrame:
+    """One row per ``keys``: the row with the largest ``current_order_key(*extra)``.
 
     ``max_by`` runs as an object hash aggregate with a map-side partial step;
     rows that tie on the whole key are identical in every kept column.
     """
     key = current_order_key(*extra)
-    return (rows.groupBy("user_id", "movie_id")
+    return (rows.groupBy(*keys)
             .agg(F.max_by(key, key).alias("_w"))
-            .select("user_id", "movie_id", "_w.*"))
+            .select(*keys, "_w.*"))
 
 
 def clean_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:

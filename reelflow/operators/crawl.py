@@ -108,6 +108,12 @@ def validate_seeds(seeds: DataFrame) -> DataFrame:
                         seed_error(F.col("url")).alias("error"))
 
 
+def rejected_seeds(seeds: DataFrame) -> DataFrame:
+    """Seeds that a crawl turns away, as they were typed, with their first failed rule."""
+    return (seeds.select("seed_id", "crawl_id", "seed_pos", "url", seed_error(F.col("url")).alias("error"))
+            .where(F.col("error").isNotNull()))
+
+
 def fetch_pages(validated: DataFrame, latest: DataFrame) -> DataFrame:
     """Per seed: the stored HTML body or an error value."""
     pages = latest.select("fetch_key", "html",
@@ -268,6 +274,75 @@ def dead_links(latest: DataFrame, resolved: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
 
 
+def web_host(url: Column) -> Column:
+    """Host of an http or https URL in lower case, without user name and port; null for any other."""
+    authority = F.regexp_extract(url, "^(?i:https?)://([^/?#]*)", 1)
+    host = F.lower(F.regexp_replace(F.regexp_replace(authority, "^.*@", ""), ":[^:]*$", ""))
+    return F.when(url.rlike("^(?i:https?):"), host)
+
+
+def site_report(latest: DataFrame, resolved: DataFrame, dead: DataFrame) -> DataFrame:
+    """Per host its stored and failed pages, the links on them, those that are
+    invalid or dead, and the anchors on other hosts that lead to it."""
+    pages = latest.select("page_id", web_host(F.col("url")).alias("host"), "status").where(F.col("host").isNotNull())
+    hosts = pages.select("page_id", "host")
+    source = hosts.toDF("src_page_id", "src_host")
+    inbound = (page_link_edges(latest, resolved).join(source, "src_page_id")
+               .join(hosts.withColumnRenamed("page_id", "dst_page_id"), "dst_page_id").where("src_host <> host"))
+    failed = F.col("status").isNull() | (F.col("status") != 200)
+    measured = {
+        "n_pages": pages.select("host", F.lit(1).alias("n")),
+        "n_failed": pages.where(failed).select("host", F.lit(1).alias("n")),
+        "n_links": resolved.join(hosts, "page_id").select("host", F.lit(1).alias("n")),
+        "n_invalid": resolved.where(F.col("error").isNotNull()).join(hosts, "page_id").select("host", F.lit(1).alias("n")),
+        "n_dead": dead.join(hosts, "page_id").select("host", F.lit(1).alias("n")),
+        "n_inbound": inbound.select("host", F.col("n_links").alias("n")),
+    }
+    rows = None
+    for name, found in measured.items():
+        counted = found.groupBy("host").agg(F.sum("n").alias("n")).withColumn("measure", F.lit(name))
+        rows = counted if rows is None else rows.unionByName(counted)
+    return rows.groupBy("host").agg(*(
+        F.coalesce(F.sum(F.when(F.col("measure") == name, F.col("n"))), F.lit(0)).alias(name) for name in measured))
+
+
+#: Link steps of the page ranks between two writes.
+STEPS_PER_WRITE = 5
+
+
+def page_rank(latest: DataFrame, edges: DataFrame, work_dir: str, d: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """Chance that a reader who follows links at random is on each page: ``page_id, url, score``.
+
+    ``edges`` are page pairs (src_page_id, dst_page_id). With the chance
+    ``1 - d``, or on a page without links, the reader jumps to any page. Those
+    jumps spread evenly, so the ranks are the sum over all path lengths of what
+    one unit on every page passes on along links, divided by the total. The sum
+    ends once no page gains more than ``tolerance`` from longer paths.
+    """
+    spark = latest.sparkSession
+    targets = (edges.select(F.col("src_page_id").alias("page_id"), "dst_page_id").distinct()
+               .groupBy("page_id").agg(F.collect_list("dst_page_id").alias("targets")))
+    links = versions.materialise(spark, f"{work_dir}/targets", latest.select("page_id").join(targets, "page_id", "left").select(
+        "page_id", F.coalesce("targets", F.array().cast("array<bigint>")).alias("targets")))
+    ranks = links.select("page_id", F.lit(1.0).alias("score"), F.lit(1.0).alias("passed"))
+    left, write = 1.0, versions.last_version(spark, f"{work_dir}/ranks")
+    if write is not None:
+        ranks = versions.read_version(spark, f"{work_dir}/ranks", write)
+    write = -1 if write is None else write
+    while left > tolerance * (1 - d):
+        for _ in range(STEPS_PER_WRITE):
+            gain = d * F.col("passed") / F.size("targets")
+            own = F.array(F.struct("page_id", "score", F.lit(0.0).alias("passed")))
+            given = F.transform("targets", lambda t: F.struct(t.alias("page_id"), gain.alias("score"), gain.alias("passed")))
+            ranks = (ranks.join(links, "page_id").select(F.inline(F.concat(own, given)))
+                     .groupBy("page_id").agg(F.sum("score").alias("score"), F.sum("passed").alias("passed")))
+        write += 1
+        ranks = versions.commit_version(spark, f"{work_dir}/ranks", write, ranks)
+        left = ranks.agg(F.max(F.col("passed") / F.col("score"))).first()[0] or 0.0
+    total = ranks.agg(F.sum("score")).first()[0] or 1.0
+    return latest.select("page_id", "url").join(ranks.select("page_id", (F.col("score") / total).alias("score")), "page_id")
+
+
 # Reference SQL (DuckDB dialect) over tables ``web_pages`` and ``crawl_seeds``.
 LATEST_PAGES_SQL = """
 SELECT fetch_key, page_id, url, fetched_at, status, content_type, html FROM (
@@ -300,6 +375,11 @@ SELECT seed_id, crawl_id, seed_pos, norm AS url,
   END AS error
 FROM p
 """
+REJECTED_SEEDS_SQL = f"""
+SELECT s.seed_id, s.crawl_id, s.seed_pos, s.url, v.error
+FROM crawl_seeds s JOIN ({VALIDATE_SEEDS_SQL}) v ON v.seed_id = s.seed_id
+WHERE v.error IS NOT NULL
+"""
 FETCH_PAGES_SQL = f"""
 SELECT seed_id, url, CASE WHEN e IS NULL THEN html END AS html, e AS error FROM (
   SELECT v.seed_id, v.url, l.html,

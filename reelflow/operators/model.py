@@ -57,13 +57,14 @@ def split_sizes(split: DataFrame) -> DataFrame:
 
 def als_estimator(rank: int = ALS_RANK, max_iter: int = ALS_ITERATIONS, reg: float = ALS_REG,
                   seed: int = ALS_SEED, num_blocks: int = ALS_BLOCKS,
-                  checkpoint_interval: int = 5) -> ALS:
-    """Explicit-feedback ALS with regularisation scaled by each id's rating count.
+                  checkpoint_interval: int = 5, alpha: float = 1.0, implicit: bool = False) -> ALS:
+    """ALS with regularisation scaled by each id's rating count; ratings are
+    explicit unless ``implicit``, where ``alpha`` weighs them as confidence.
 
     ``num_blocks`` sets both user and item blocks. It is part of the model: other
     blocks give other factors, so it never follows the size of the cluster.
     """
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, alpha=1.0, implicitPrefs=False,
+    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=implicit,
               seed=seed, userCol="user", itemCol="movie", ratingCol="rating",
               coldStartStrategy="drop", nonnegative=False,
               checkpointInterval=checkpoint_interval,
@@ -143,6 +144,24 @@ def mean_baseline_rmse(train: DataFrame, test: DataFrame) -> DataFrame:
     return test.agg(F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
+def list_quality(recs: DataFrame, liked: DataFrame, n_titles: int, k: int = 10) -> DataFrame:
+    """One row: how well ranked lists (user_id, rank, movie_id) of up to ``k``
+    titles hold the titles that each user of ``liked`` (user_id, movie_id) liked.
+
+    ``coverage`` is the share of ``n_titles`` that any list names. Without
+    users all measures but ``n_users`` are null.
+    """
+    hits = recs.join(liked, ["user_id", "movie_id"]).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("hits"), F.min("rank").alias("first"))
+    users = liked.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_liked")).join(hits, "user_id", "left")
+    found = F.coalesce("hits", F.lit(0))
+    listed = recs.agg(F.count_distinct("movie_id")).first()[0]
+    return users.agg(
+        F.count(F.lit(1)).alias("n_users"), F.avg(found / k).alias("precision"), F.avg(found / F.col("n_liked")).alias("recall"),
+        F.avg((found > 0).cast("double")).alias("hit_rate"), F.avg(F.coalesce(1 / F.col("first"), F.lit(0.0))).alias("mrr"),
+    ).withColumn("coverage", F.when(F.col("n_users") > 0, F.lit(listed / max(n_titles, 1))))
+
+
 # Reference SQL (DuckDB dialect) for the split over tables ``ratings`` and ``movies``.
 def _split_sql() -> str:
     from reelflow.operators.cleaning import CLEAN_RATINGS_SQL

@@ -71,10 +71,7 @@ def recommend_by_genre(user_factors: DataFrame, item_factors: DataFrame, rated:
                        max_user: int | None = None) -> DataFrame:
     """Unseen top-k restricted to titles of ``genre`` (any case or padding);
     an unknown genre gives no rows."""
-    in_genre = (movies.select("movie_id", split_genres(F.col("genres")).alias("g"))
-                .where(F.array_contains("g", canonical_genre(F.lit(genre)))))
-    items = item_factors.join(in_genre.select(F.col("movie_id").alias("id")), "id", "left_semi")
-    return recommend_unseen(user_factors, items, rated, k, max_user)
+    return recommend_unseen(user_factors, titles_of_genre(item_factors, movies, genre), rated, k, max_user)
 
 
 def recommend_for_requests(queries: DataFrame, item_factors: DataFrame, rated: DataFrame,
@@ -118,12 +115,21 @@ def recommendation_lists(recs: DataFrame) -> DataFrame:
         .alias("recs"))
 
 
-def similar_movies(item_factors: DataFrame, k: int = 10, round_digits: int = 12) -> DataFrame:
+def titles_of_genre(item_factors: DataFrame, movies: DataFrame, genre: str) -> DataFrame:
+    """The factors of titles of ``genre`` (any case or padding; none for an unknown genre)."""
+    in_genre = movies.where(F.array_contains(split_genres(F.col("genres")), canonical_genre(F.lit(genre))))
+    return item_factors.join(in_genre.select(F.col("movie_id").alias("id")), "id", "left_semi")
+
+
+def similar_movies(item_factors: DataFrame, k: int = 10, round_digits: int = 12,
+                   candidates: DataFrame | None = None) -> DataFrame:
     """For every title with a non-zero factor vector, the k most similar other
-    titles by cosine (rounded to ``round_digits`` before ranking)."""
-    nonzero = item_factors.where(F.exists("features", lambda x: x != 0))
-    movies = nonzero.select(F.col("id").alias("qid"), "features")
-    best = top_k(movies, movies.withColumnRenamed("qid", "cid"), k, exclude_self=True,
+    titles by cosine (rounded to ``round_digits`` before ranking), out of
+    ``candidates`` where these factors are given."""
+    def nonzero(factors: DataFrame, name: str) -> DataFrame:
+        return factors.where(F.exists("features", lambda x: x != 0)).select(F.col("id").alias(name), "features")
+
+    best = top_k(nonzero(item_factors, "qid"), nonzero(item_factors if candidates is None else candidates, "cid"), k, exclude_self=True,
                  cosine=True, round_digits=round_digits)
     return best.select(F.col("qid").alias("movie_id"), "rank", F.col("cid").alias("similar_id"),
                        F.col("score").alias("cosine"))

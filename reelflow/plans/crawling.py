@@ -62,6 +62,11 @@ def validate_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.validate_seeds(_seeds(spark, base_dir))
 
 
+def crawl_rejected_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crawl seeds that the crawl job turns away, each with its reason."""
+    return C.rejected_seeds(_seeds(spark, base_dir))
+
+
 def fetch_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each seed's stored HTML body or an error value."""
     return C.fetch_pages(C.validate_seeds(_seeds(spark, base_dir)),
@@ -179,6 +184,24 @@ def dead_links(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.dead_links(latest, C.page_links(latest))
 
 
+def site_report_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per web site its stored, failed and linked pages and its bad links; every
+    invalid or dead link is written with page, position and reason to ``<out>/bad_links``."""
+    out = out_dir or job_dir(spark, "site_report")
+    store = PageStore(spark, base_dir, out)
+    dead = versions.materialise(spark, f"{out}/dead_links", C.dead_links(store.latest, store.resolved))
+    invalid = store.resolved.where(F.col("error").isNotNull()).select("page_id", "pos", F.col("href").alias("link"), F.col("error").alias("reason"))
+    versions.materialise(spark, f"{out}/bad_links", invalid.unionByName(dead.select("page_id", "pos", F.col("dst_url").alias("link"), "reason")))
+    return versions.materialise(spark, f"{out}/report", C.site_report(store.latest, store.resolved, dead))
+
+
+def page_rank(spark: SparkSession, base_dir: str, out_dir: str | None = None, d: float = 0.85) -> DataFrame:
+    """Importance of every stored page in the link graph."""
+    out = out_dir or job_dir(spark, "page_rank")
+    store = PageStore(spark, base_dir, out)
+    return C.page_rank(store.latest, C.page_link_edges(store.latest, store.resolved), out, d)
+
+
 def crawl_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
               seeds: DataFrame | None = None) -> DataFrame:
     """Validate seeds (rejects written), crawl every crawl over the page store
@@ -186,7 +209,7 @@ def crawl_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     out = out_dir or job_dir(spark, "crawl_job")
     seeds = seeds if seeds is not None else _seeds(spark, base_dir)
     validated = C.validate_seeds(seeds)
-    versions.materialise(spark, f"{out}/rejected_seeds", validated.where(F.col("error").isNotNull()))
+    versions.materialise(spark, f"{out}/rejected_seeds", C.rejected_seeds(seeds))
     store = PageStore(spark, base_dir, out)
     outl = store.outlinks()
     ok_keys = outl.where(F.col("error").isNull()).select("fetch_key")

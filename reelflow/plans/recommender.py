@@ -44,31 +44,38 @@ def load_model(spark: SparkSession, model_dir: str) -> ALSModel | None:
 def fit_or_load(triples: DataFrame, model_dir: str, **als_args) -> ALSModel:
     """Load the model saved at ``model_dir`` if a previous run finished it,
     otherwise fit and save it there. ``als_args`` are the settings of
-    ``model.als_estimator`` (rank, max_iter, reg, seed, num_blocks), which Spark
-    saves with the model."""
+    ``model.als_estimator`` (rank, max_iter, reg, seed, num_blocks, alpha,
+    implicit); the estimator that holds them is saved beside the model."""
     spark = triples.sparkSession
     saved = load_model(spark, model_dir)
     if saved is not None:
         return saved
-    fitted = model.fit_als(triples, **als_args)
+    estimator = model.als_estimator(**als_args)
     path = versions.fresh_path(model_dir, 0)
-    fitted.write().save(path)
+    estimator.fit(triples).write().save(path)
+    estimator.write().save(f"{path}-settings")
     versions.record_commit(spark, model_dir, 0, path)
     return ALSModel.load(path)
 
 
-def _train_triples(split: DataFrame) -> DataFrame:
-    triples, _ = cleaning.rating_triples(split.where(F.col("split") == "train"))
+def _model_triples(ratings: DataFrame, out: str) -> DataFrame:
+    """Training triples; ratings whose ids the model can't take are written to ``<out>/unfit_ratings``."""
+    triples, unfit = cleaning.rating_triples(ratings)
+    versions.materialise(ratings.sparkSession, f"{out}/unfit_ratings", unfit)
     return triples
 
 
+def _train_triples(split: DataFrame, out: str) -> DataFrame:
+    return _model_triples(split.where(F.col("split") == "train"), out)
+
+
 def als_train(spark: SparkSession, base_dir: str, out_dir: str | None = None, **als_args) -> DataFrame:
     """Fit ALS (rank 20, 15 iterations, regularisation 0.1, seed 12345) on the
     training part, save the model and publish both factor tables as
     ``side, id, features``."""
     out = out_dir or job_dir(spark, "als_train")
     split = model.hash_split(current_ratings(spark, base_dir))
-    fitted = fit_or_load(_train_triples(split), f"{out}/model", **als_args)
+    fitted = fit_or_load(_train_triples(split, out), f"{out}/model", **als_args)
     versions.materialise(spark, f"{out}/factors", model.factors_long(fitted))
     return versions.read_version(spark, f"{out}/factors", 0)
 
@@ -83,7 +90,7 @@ def als_offline_job(spark: SparkSession, base_dir: str, user_id: int | None = No
     split = model.hash_split(current_ratings(spark, base_dir))
     versions.materialise(spark, f"{out}/split", split)
     split = versions.read_version(spark, f"{out}/split", 0)
-    fitted = fit_or_load(_train_triples(split), f"{out}/model", **als_args)
+    fitted = fit_or_load(_train_triples(split, out), f"{out}/model", **als_args)
     users, items = model.factor_tables(fitted)
     test = split.where(F.col("split") == "test")
     sizes = model.split_sizes(split)
@@ -118,6 +125,7 @@ def als_tune(spark: SparkSession, base_dir: str, ranks=TUNE_RANKS, regs=TUNE_REG
     train = current.where(F.col("bucket") < model.TRAIN_BUCKETS)
     fit_part = train.where(F.col("bucket") < model.VALIDATION_FROM)
     val_part = train.where(F.col("bucket") >= model.VALIDATION_FROM)
+    full_triples = _model_triples(train, out)
     fit_triples, _ = cleaning.rating_triples(fit_part)
     results = []
     for rank in ranks:
@@ -130,7 +138,6 @@ def als_tune(spark: SparkSession, base_dir: str, ranks=TUNE_RANKS, regs=TUNE_REG
     best = min(scored, key=lambda r: (r[2], r[0], r[1])) if scored else None
     test_rmse = None
     if best is not None:
-        full_triples, _ = cleaning.rating_triples(train)
         fitted = model.fit_als(full_triples, rank=best[0], reg=best[1])
         users, items = model.factor_tables(fitted)
         test = current.where(F.col("bucket") >= model.TRAIN_BUCKETS)
@@ -230,15 +237,20 @@ def answer_requests(parsed: DataFrame, users: DataFrame, items: DataFrame, rated
 
 
 def request_replies(answers: DataFrame, parsed: DataFrame) -> DataFrame:
-    """One text reply per answered request, in the service's reply format."""
-    titled = (answers.where(F.col("error").isNull())
-              .join(parsed.select("request_id", "user_id"), "request_id")
-              .select("request_id", "user_id", "rank", "title"))
-    lists = (titled.groupBy("request_id", "user_id")
-             .agg(F.sort_array(F.collect_list(F.struct("rank", "title"))).alias("_l")))
+    """Per request its text reply and the ids that it names, in rank order, or its error.
+
+    A request with nothing left to recommend is answered by the heading alone.
+    """
+    failed = answers.where(F.col("error").isNotNull()).select("request_id", "error")
+    listed = (answers.where(F.col("error").isNull()).groupBy("request_id")
+              .agg(F.sort_array(F.collect_list(F.struct("rank", "movie_id", "title"))).alias("_l")))
+    rows = parsed.select("request_id", "user_id").join(failed, "request_id", "left").join(listed, "request_id", "left")
     heading = F.format_string(recommend.REPORT_HEADING, F.col("user_id").cast("string"))
-    body = F.array_join(F.transform("_l", lambda s: s["title"]), "\n")
-    return lists.select("request_id", F.concat(heading, F.lit("\n"), body).alias("report"))
+    titles = F.coalesce(F.array_join(F.transform("_l", lambda s: s["title"]), "\n"), F.lit(""))
+    ids = F.coalesce(F.transform("_l", lambda s: s["movie_id"]), F.array().cast("array<bigint>"))
+    answered = F.col("error").isNull()
+    return rows.select("request_id", F.when(answered, F.concat(heading, F.lit("\n"), titles)).alias("reply"),
+                       F.when(answered, ids).alias("movie_ids"), "error")
 
 
 def recommend_requests_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, **als_args) -> DataFrame:
@@ -249,7 +261,7 @@ def recommend_requests_job(spark: SparkSession, base_dir: str, out_dir: str | No
     current = current_ratings(spark, base_dir)
     versions.materialise(spark, f"{out}/split", model.hash_split(current))
     split = versions.read_version(spark, f"{out}/split", 0)
-    fitted = fit_or_load(_train_triples(split), f"{out}/model", **als_args)
+    fitted = fit_or_load(_train_triples(split, out), f"{out}/model", **als_args)
     users, items = model.factor_tables(fitted)
     parsed = parse_requests(read_table(spark, base_dir, "rec_requests"), split)
     versions.materialise(spark, f"{out}/parsed", parsed)
@@ -261,6 +273,13 @@ def recommend_requests_job(spark: SparkSession, base_dir: str, out_dir: str | No
     return answers.select(*ANSWER_SCHEMA)
 
 
+def recommend_requests_replies(spark: SparkSession, base_dir: str, out_dir: str | None = None, **als_args) -> DataFrame:
+    """The text reply to every recommendation request, as the serving job writes it."""
+    out = out_dir or job_dir(spark, "recommend_requests")
+    recommend_requests_job(spark, base_dir, out, **als_args)
+    return versions.read_version(spark, f"{out}/replies", 0)
+
+
 def recommend_new_users(spark: SparkSession, base_dir: str, out_dir: str | None = None, **als_args) -> DataFrame:
     """Merge incoming ratings, refit on every merged current rating, and
     recommend ten unseen titles to each user first seen in the incoming data."""
@@ -270,8 +289,7 @@ def recommend_new_users(spark: SparkSession, base_dir: str, out_dir: str | None
     merged = cleaning.merge_ratings(base, read_table(spark, base_dir, "incoming_ratings"), movies)
     versions.materialise(spark, f"{out}/merged", merged)
     merged = versions.read_version(spark, f"{out}/merged", 0)
-    triples, _ = cleaning.rating_triples(merged)
-    fitted = fit_or_load(triples, f"{out}/model", **als_args)
+    fitted = fit_or_load(_model_triples(merged, out), f"{out}/model", **als_args)
     users, items = model.factor_tables(fitted)
     old = cleaning.valid_ratings(base, movies).select("user_id").distinct()
     new_users = merged.select("user_id").distinct().join(old, "user_id", "left_anti")
@@ -314,7 +332,7 @@ def recommend_pipeline(spark: SparkSession, base_dir: str, user_id: int | None =
     movies = read_table(spark, base_dir, "movies")
     versions.materialise(spark, f"{out}/split", model.hash_split(current_ratings(spark, base_dir)))
     split = versions.read_version(spark, f"{out}/split", 0)
-    fitted = fit_or_load(_train_triples(split), f"{out}/model", **als_args)
+    fitted = fit_or_load(_train_triples(split, out), f"{out}/model", **als_args)
     users, items = model.factor_tables(fitted)
     uid = user_id
     if uid is None:
@@ -324,3 +342,78 @@ def recommend_pipeline(spark: SparkSession, base_dir: str, user_id: int | None =
     titled = recommend.with_titles(recommend.recommend_unseen(one, items, split), movies)
     versions.materialise(spark, f"{out}/reply", recommend.recommendation_report(titled))
     return versions.read_version(spark, f"{out}/reply", 0)
+
+
+def publish_recommendations_job(spark: SparkSession, base_dir: str, genre: str | None = None,
+                                out_dir: str | None = None, **als_args) -> DataFrame:
+    """Store ten unseen titles for every user and ten similar titles for every
+    title, from one model of the training part; with ``genre``, only titles of
+    that genre are listed."""
+    out = out_dir or job_dir(spark, "publish_recommendations")
+    movies = read_table(spark, base_dir, "movies")
+    split = versions.materialise(spark, f"{out}/split", model.hash_split(current_ratings(spark, base_dir)))
+    users, items = model.factor_tables(fit_or_load(_train_triples(split, out), f"{out}/model", **als_args))
+    listed = items if genre is None else recommend.titles_of_genre(items, movies, genre)
+    unseen = recommend.recommend_unseen(users, listed, split)
+    similar = recommend.similar_movies(items, candidates=listed)
+    titles = movies.select("movie_id", "title")
+
+    def table(kind: str, lists: DataFrame) -> DataFrame:
+        titled = lists.join(titles, "movie_id").select(F.lit(kind).alias("kind"), "id", "rank", "movie_id", "title", "score")
+        return versions.materialise(spark, f"{out}/{kind}_lists", titled)
+
+    return table("user", unseen.withColumnRenamed("user_id", "id")).unionByName(
+        table("title", similar.select(F.col("movie_id").alias("id"), "rank", F.col("similar_id").alias("movie_id"),
+                                      F.col("cosine").alias("score"))))
+
+
+def incoming_accuracy_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, **als_args) -> DataFrame:
+    """How well a model of the whole rating log predicts each later delivery.
+
+    Per batch: its rows, its valid ratings, those whose user and title the
+    model knows, and the error of the model and of the log's mean on these.
+    """
+    out = out_dir or job_dir(spark, "incoming_accuracy")
+    movies, incoming = read_table(spark, base_dir, "movies"), read_table(spark, base_dir, "incoming_ratings")
+    current = versions.materialise(spark, f"{out}/current", current_ratings(spark, base_dir))
+    users, items = model.factor_tables(fit_or_load(_model_triples(current, out), f"{out}/model", **als_args))
+    mean = F.lit(current.agg(F.avg("rating")).first()[0]).cast("double")
+    rated = cleaning.reduce_current(cleaning.valid_ratings(incoming, movies), keys=("batch_no", "user_id", "movie_id"))
+    scored = model.score_pairs(rated, users, items, how="left")
+    error = F.col("prediction") - F.col("rating")
+    mean_error = F.when(F.col("prediction").isNotNull(), mean - F.col("rating"))
+    accuracy = scored.groupBy("batch_no").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.count("prediction").alias("n_scored"),
+        F.sqrt(F.avg(error * error)).alias("rmse"), F.sqrt(F.avg(mean_error * mean_error)).alias("mean_rmse"))
+    report = incoming.groupBy("batch_no").agg(F.count(F.lit(1)).alias("n_rows")).join(accuracy, "batch_no", "left")
+    return versions.materialise(spark, f"{out}/report", report.select(
+        "batch_no", "n_rows", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_ratings", "n_scored")), "rmse", "mean_rmse"))
+
+
+LIKED_ABOVE = 4.0
+
+
+def ranking_quality_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, **als_args) -> DataFrame:
+    """Do ten recommended titles hold what users later liked, and does the model
+    beat a list of the most rated titles? One row per method.
+
+    Judged are users with a training rating who rated a title above 4 in the test part.
+    """
+    out = out_dir or job_dir(spark, "ranking_quality")
+    split = versions.materialise(spark, f"{out}/split", model.hash_split(current_ratings(spark, base_dir)))
+    train = split.where(F.col("split") == "train")
+    users, items = model.factor_tables(fit_or_load(_train_triples(split, out), f"{out}/model", **als_args))
+    liked = (split.where((F.col("split") == "test") & (F.col("rating") > LIKED_ABOVE)).select("user_id", "movie_id")
+             .join(train.select("user_id"), "user_id", "left_semi"))
+    liked = versions.materialise(spark, f"{out}/liked", liked)
+    judged = liked.select(F.col("user_id").alias("id")).distinct()
+    # One factor each, 1 for a user and the number of ratings for a title, ranks by popularity.
+    popular = train.groupBy(F.col("movie_id").alias("id")).agg(F.array(F.count(F.lit(1)).cast("double")).alias("features"))
+    n_titles = popular.count()
+
+    def row(method: str, of: DataFrame, titles: DataFrame) -> DataFrame:
+        lists = versions.materialise(spark, f"{out}/{method}_lists", recommend.recommend_unseen(of, titles, train))
+        return model.list_quality(lists, liked, n_titles).select(F.lit(method).alias("method"), "*")
+
+    return row("model", users.join(judged, "id", "left_semi"), items).unionByName(
+        row("most_rated", judged.withColumn("features", F.array(F.lit(1.0))), popular))

@@ -62,7 +62,15 @@ def test_request_answers_follow_the_serving_laws(spark, sf001, tmp_path):
         assert by_query.setdefault(key, got) == got
     catalog = {r.movie_id for r in read_table(spark, sf001, "movies").select("movie_id").collect()}
     assert {r.movie_id for r in rows} <= catalog
-    assert spark.read.parquet(f"{out}/replies").count() == len(by_req)
+    replies = {r.request_id: r for r in recommender.recommend_requests_replies(spark, sf001, out).collect()}
+    assert len(replies) == reqs.count()
+    assert {q for q, r in replies.items() if r.error} == {r.request_id for r in errors.collect()}
+    title_of = {r.movie_id: r.title for r in rows}
+    for q, lst in by_req.items():
+        ids = [r.movie_id for r in sorted(lst, key=lambda r: r.rank)]
+        assert replies[q].movie_ids == ids
+        heading = f"For user {user_of[q]} , we have recommended 10 new movies for you. "
+        assert replies[q].reply == "\n".join([heading, *(title_of[i] for i in ids)])
 
 
 def test_new_users_get_unseen_titles(spark, sf001, tmp_path):
