@@ -2,9 +2,11 @@
 
     python -m reelflow list
     python -m reelflow run <job> <base_dir> [--checkpoint-dir DIR] [--show N] [--out DIR]
+    python -m reelflow import <ratings_csv> <movies_csv> <out_dir>
 
 ``run`` prints the first N rows of the job's result, or writes the whole
-result as Parquet to ``--out`` (a folder that must not exist yet).
+result as Parquet to ``--out`` (a folder that must not exist yet). ``import``
+turns CSV exports into tables and prints their folder, the <base_dir> of ``run``.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import argparse
 import inspect
 import sys
 
-from reelflow.plans import crawling, exploration, recommender
+from reelflow.plans import crawling, exploration, ingest, recommender
 
 
 def _jobs() -> dict:
@@ -37,7 +39,17 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--checkpoint-dir", help="shared folder, when the session has none")
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--out", help="write the result here instead of printing it")
+    load = sub.add_parser("import", help="turn CSV exports into tables")
+    load.add_argument("ratings_csv")
+    load.add_argument("movies_csv")
+    load.add_argument("out_dir")
     args = parser.parse_args(argv)
+    if args.command == "import":
+        from pyspark.sql import SparkSession
+        spark = SparkSession.builder.appName("reelflow-import").getOrCreate()
+        ingest.import_csv(spark, args.ratings_csv, args.movies_csv, args.out_dir).show()
+        print(ingest.imported_tables(spark, args.out_dir))
+        return 0
     jobs = _jobs()
     if args.command == "list":
         for name in sorted(jobs):

@@ -1,4 +1,6 @@
-"""Merge newly submitted ratings into the rating store.
+"""Bring ratings in: CSV exports into typed tables, newly submitted ratings into the store.
+
+``import_csv`` writes the tables that every other job reads.
 
 The store holds one current row per (user, movie) with the column ``origin``
 ('base' or 'incoming'). Incoming rows arrive in weekly batches; the job merges
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 
 from reelflow.operators import cleaning
 from reelflow.session import job_dir
-from reelflow.sources import versions
-from reelflow.sources.tables import read_table
+from reelflow.sources import csv_io, versions
+from reelflow.sources.tables import read_table, table_path, write_table
 
 STORE_COLS = ["user_id", "movie_id", "rating", "rated_at", "ingested_at", "origin"]
 OUTPUT_COLS = ["user_id", "movie_id", "rating", "rated_at", "origin"]
@@ -75,3 +77,49 @@ def merge_incoming(spark: SparkSession, base_dir: str, out_dir: str | None = Non
         store = versions.commit_version(spark, root, top,
                                         upsert(store, current_incoming(pending, movies)))
     return store.select(*OUTPUT_COLS)
+
+
+def import_csv(spark: SparkSession, ratings_csv: str, movies_csv: str, out_dir: str) -> DataFrame:
+    """Turn CSV exports of the rating log and the catalog into typed tables.
+
+    Returns one row per file with its records, loaded and rejected ones. The
+    tables `ratings` and `movies`, and `rejected` (file, text, path), lie in the
+    folder that ``imported_tables`` names; other jobs take it as their
+    ``base_dir``. A record that doesn't fit never stops the import. An import
+    that has finished in ``out_dir`` is not repeated; one that was stopped
+    parses no file again that it had parsed.
+    """
+    root = f"{out_dir}/tables"
+    records = {
+        name: versions.materialise(spark, f"{out_dir}/records/{name}", csv_io.read_records(spark, path, schema))
+        for name, path, schema in (("ratings", ratings_csv, csv_io.RATINGS_CSV_SCHEMA),
+                                   ("movies", movies_csv, csv_io.MOVIES_CSV_SCHEMA))}
+    timeless = ~F.col("rated_at").between(csv_io.FIRST_SECOND, csv_io.LAST_SECOND)
+    records["ratings"] = records["ratings"].withColumn("rejected", F.coalesce(
+        "rejected", F.when(timeless, F.to_csv(F.struct(*csv_io.RATINGS_CSV_SCHEMA.names)))))
+
+    if not versions.is_committed(spark, root, 0):
+        folder = versions.fresh_path(root, 0)
+        now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+        write_table(records["ratings"].where("rejected IS NULL")
+                    .select("user_id", "movie_id", "rating", csv_io.epoch_seconds_ntz(F.col("rated_at")).alias("rated_at"),
+                            now.alias("ingested_at")), table_path(folder, "ratings"))
+        write_table(records["movies"].where("rejected IS NULL").select("movie_id", "title", "genres"),
+                    table_path(folder, "movies"))
+        bad = [r.where("rejected IS NOT NULL").select(F.lit(name).alias("file"), F.col("rejected").alias("text"), "path")
+               for name, r in records.items()]
+        write_table(bad[0].unionByName(bad[1]), table_path(folder, "rejected"))
+        versions.record_commit(spark, root, 0, folder)
+
+    folder = imported_tables(spark, out_dir)
+    rejected = spark.read.parquet(table_path(folder, "rejected"))
+    counts = [r.agg(F.lit(name).alias("file"), F.count(F.lit(1)).alias("n_records"))
+              .join(read_table(spark, folder, name).agg(F.count(F.lit(1)).alias("n_loaded")))
+              .join(rejected.where(F.col("file") == name).agg(F.count(F.lit(1)).alias("n_rejected")))
+              for name, r in records.items()]
+    return counts[0].unionByName(counts[1])
+
+
+def imported_tables(spark: SparkSession, out_dir: str) -> str:
+    """Folder of the tables that ``import_csv`` has written below ``out_dir``."""
+    return versions.committed_paths(spark, f"{out_dir}/tables")[0]

@@ -33,6 +33,18 @@ MOVIES_CSV_SCHEMA = T.StructType([
 ])
 
 
+#: The same layout under Spark's own CSV reader.
+RATINGS_CSV_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("movie_id", T.LongType()),
+    T.StructField("rating", T.DoubleType()),
+    T.StructField("rated_at", T.LongType()),
+])
+
+# Epoch seconds of the years 1 to 9999; no timestamp holds others.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
 def epoch_seconds_ntz(seconds) -> F.Column:
     """Whole epoch seconds to a wall-clock TIMESTAMP_NTZ (UTC), independent of
     the session time zone."""
@@ -70,8 +82,10 @@ def read_ratings_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     lines = numbered_lines(spark, path).where(F.col("value") != RATINGS_HEADER)
     fields = F.split(F.col("value"), ",", -1)
     ok = F.size(fields) == len(RATINGS_FIELDS)
-    for i, (_, pattern, kind) in enumerate(RATINGS_FIELDS):
+    for i, (name, pattern, kind) in enumerate(RATINGS_FIELDS):
         fits = (fields[i] == "") | fields[i].try_cast(kind).isNotNull()
+        if name == "rated_at":
+            fits = fits & F.coalesce(fields[i].try_cast(kind).between(FIRST_SECOND, LAST_SECOND), F.lit(True))
         ok = ok & F.coalesce(fields[i].rlike(pattern) & fits, F.lit(False))
     tagged = lines.withColumn("_ok", ok).withColumn("_f", fields)
 
@@ -87,6 +101,22 @@ def read_ratings_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     return rows, bad
 
 
+def read_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every record of the CSV files at ``path`` as ``schema``, with ``rejected``
+    and ``path``: the text of a record that doesn't fit, else null, and its file.
+
+    A record fits if it has one field per column and every field is empty (null)
+    or a value of its column's type. A quoted field may hold line breaks, so one
+    task reads a whole file; exports in many files are read in parallel.
+    """
+    columns = T.StructType([*schema.fields, T.StructField("rejected", T.StringType())])
+    return (spark.read.schema(columns).option("columnNameOfCorruptRecord", "rejected").option("mode", "PERMISSIVE")
+            .option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
+            .option("nullValue", "").option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path).select("*", F.col("_metadata.file_path").alias("path")))
+
+
 def write_ratings_csv(ratings: DataFrame, path: str) -> None:
     """Export ``user_id, movie_id, rating, rated_at`` as a ratings CSV; the
     timestamp is whole seconds since 1970-01-01 00:00:00 of the wall-clock time,

@@ -1,6 +1,8 @@
 import pytest
 
+from reelflow.plans import ingest
 from reelflow.sources import csv_io
+from reelflow.sources.tables import read_table
 
 
 def test_ratings_lines_typed_and_quarantined(spark, tmp_path):
@@ -68,3 +70,25 @@ def test_line_numbers_hold_across_file_splits(spark, tmp_path):
                   + [("b.csv", 38, "bad line 37")])
     assert got_bad == want
     assert n_rows == (399 - 10) + (49 - 1)
+
+
+def test_import_keeps_records_that_do_not_fit_apart(spark, tmp_path):
+    # made-up exports with malformed records for the test
+    (tmp_path / "r.csv").write_text('userId,movieId,rating,timestamp\n1,2,4,1600000000\n"1","2",,\n"a\nb",2,3,1\n'
+                                    "1,2,3.0,99999999999999999\n1,2\n", encoding="utf-8")
+    (tmp_path / "m.csv").write_text('movieId,title,genres\n1,"two\nlines, ""quoted""",\nx,b,War\n2,c,Drama,\n', encoding="utf-8")
+    out = str(tmp_path / "out")
+    for _ in range(2):
+        report = ingest.import_csv(spark, str(tmp_path / "r.csv"), str(tmp_path / "m.csv"), out)
+        assert sorted(map(tuple, report.collect())) == [("movies", 3, 1, 2), ("ratings", 5, 2, 3)]
+    tables = ingest.imported_tables(spark, out)
+    assert [tuple(r) for r in read_table(spark, tables, "movies").collect()] == [(1, 'two\nlines, "quoted"', None)]
+    texts = {r.text for r in spark.read.parquet(f"{tables}/rejected.parquet").where("file = 'ratings'").collect()}
+    assert texts == {'"a\nb",2,3,1', "1,2,3.0,99999999999999999", "1,2"}
+
+
+def test_seconds_that_no_timestamp_holds_are_quarantined(spark, tmp_path):
+    # made-up line for the test
+    (tmp_path / "r.csv").write_text("1,2,3.0,99999999999999999\n1,2,3.0,0\n", encoding="utf-8")
+    rows, bad = csv_io.read_ratings_csv(spark, str(tmp_path / "r.csv"))
+    assert (len(rows.collect()), len(bad.collect())) == (1, 1)
