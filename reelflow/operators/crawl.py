@@ -29,23 +29,26 @@ DEFAULT_CAP = 10
 
 # Page store ----------------------------------------------------------------
 
-def latest_pages(pages: DataFrame) -> DataFrame:
-    """One row per fetch key: the latest fetch (ties to the higher page_id).
-
-    Only (key, time, id) are shuffled to find the superseded fetches of keys
-    fetched more than once; the page table then drops them with an anti join.
-    Superseded fetches are a small share of the store, so AQE can broadcast
-    them from their measured size and the page bodies are never shuffled.
-    """
-    keyed = pages.withColumn("fetch_key", fetch_key(F.col("url")))
-    slim = keyed.select("fetch_key", "fetched_at", "page_id")
+def superseded_pages(pages: DataFrame) -> DataFrame:
+    """Ids of the fetches that a later one of the same key replaces (ties to the
+    higher page_id). Only (key, time, id) are shuffled."""
+    slim = pages.select(fetch_key(F.col("url")).alias("fetch_key"), "fetched_at", "page_id")
     winners = (slim.groupBy("fetch_key")
                .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("_win"),
                     F.count(F.lit(1)).alias("_n"))
                .where(F.col("_n") > 1))
-    superseded = (slim.join(winners, "fetch_key")
-                  .where(F.col("page_id") != F.col("_win")).select("page_id"))
-    return (keyed.join(superseded, "page_id", "left_anti")
+    return slim.join(winners, "fetch_key").where(F.col("page_id") != F.col("_win")).select("page_id")
+
+
+def latest_pages(pages: DataFrame) -> DataFrame:
+    """One row per fetch key: the latest fetch.
+
+    Superseded fetches are a small share of the store, so AQE can broadcast
+    them from their measured size. Where page bodies are only parsed for links,
+    use ``latest_links``, which moves none of them at any size.
+    """
+    return (pages.withColumn("fetch_key", fetch_key(F.col("url")))
+            .join(superseded_pages(pages), "page_id", "left_anti")
             .select("fetch_key", "page_id", "url", "fetched_at", "status", "content_type", "html"))
 
 
@@ -67,6 +70,14 @@ def page_links(latest: DataFrame) -> DataFrame:
     return L.resolve_links(L.extract_links(html_pages(latest)))
 
 
+def latest_links(pages: DataFrame) -> DataFrame:
+    """``page_links`` of the latest fetches of ``pages``. All pages are parsed
+    where they are read and the links of superseded ones dropped afterwards, so
+    that links are shuffled, never page bodies."""
+    found = L.extract_links(html_pages(pages)).join(superseded_pages(pages), "page_id", "left_anti")
+    return L.resolve_links(found)
+
+
 def page_outlinks(latest: DataFrame, resolved: DataFrame) -> DataFrame:
     """Strict outlinks per fetch key: all links in order, or the first error.
 

@@ -24,10 +24,10 @@ class PageStore:
     def __init__(self, spark: SparkSession, base_dir: str, work_dir: str):
         self.spark = spark
         self.work_dir = work_dir
-        pages = C.latest_pages(read_table(spark, base_dir, "web_pages"))
+        pages = read_table(spark, base_dir, "web_pages")
         # Page bodies are parsed where they are read; only headers and links are kept.
-        self.latest = versions.materialise(spark, f"{work_dir}/latest", pages.drop("html"))
-        self.resolved = versions.materialise(spark, f"{work_dir}/links", C.page_links(pages))
+        self.latest = versions.materialise(spark, f"{work_dir}/latest", C.latest_pages(pages).drop("html"))
+        self.resolved = versions.materialise(spark, f"{work_dir}/links", C.latest_links(pages))
 
     def _materialised(self, name: str, df: DataFrame) -> DataFrame:
         return versions.materialise(self.spark, f"{self.work_dir}/{name}", df)
@@ -80,7 +80,7 @@ def extract_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def resolve_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every extracted href resolved against its page, or an error value."""
-    return C.page_links(C.latest_pages(_pages(spark, base_dir)))
+    return C.latest_links(_pages(spark, base_dir))
 
 
 def collect_strict(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,8 +95,8 @@ def collect_forgiving(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_outlinks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Strict outlinks of every stored URL, or its fetch or link error."""
-    latest = C.latest_pages(_pages(spark, base_dir))
-    return C.page_outlinks(latest, C.page_links(latest))
+    pages = _pages(spark, base_dir)
+    return C.page_outlinks(C.latest_pages(pages), C.latest_links(pages))
 
 
 def frontier_distinct(spark: SparkSession, base_dir: str, cap: int | None = C.DEFAULT_CAP) -> DataFrame:
@@ -174,14 +174,14 @@ def reachable_pages(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 def page_link_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page-to-page edges of the stored link graph with anchor counts."""
-    latest = C.latest_pages(_pages(spark, base_dir))
-    return C.page_link_edges(latest, C.page_links(latest))
+    pages = _pages(spark, base_dir)
+    return C.page_link_edges(C.latest_pages(pages), C.latest_links(pages))
 
 
 def dead_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid web links whose target is missing or failed when fetched."""
-    latest = C.latest_pages(_pages(spark, base_dir))
-    return C.dead_links(latest, C.page_links(latest))
+    pages = _pages(spark, base_dir)
+    return C.dead_links(C.latest_pages(pages), C.latest_links(pages))
 
 
 def site_report_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

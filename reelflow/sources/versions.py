@@ -91,10 +91,10 @@ def materialise(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
     return commit_version(spark, root, 0, df)
 
 
-def read_all(spark: SparkSession, root: str, schema: str, version_col: str = "version") -> DataFrame:
-    """Every committed version under ``root`` as one frame, with the version
-    number in ``version_col`` (an empty frame with ``schema`` when none)."""
-    paths = committed_paths(spark, root)
+def read_all(spark: SparkSession, root: str, schema: str, version_col: str = "version", after: int = -1) -> DataFrame:
+    """Every committed version under ``root`` later than ``after`` as one frame,
+    with the version number in ``version_col`` (an empty frame with ``schema`` when none)."""
+    paths = {v: path for v, path in committed_paths(spark, root).items() if v > after}
     if not paths:
         return spark.createDataFrame([], f"{schema}, {version_col} int")
     # One scan over the committed folders; the version comes from the folder name.

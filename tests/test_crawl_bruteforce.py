@@ -4,6 +4,7 @@ the same (small) collected inputs."""
 import pytest
 
 from reelflow.plans import crawling
+from reelflow.sources import versions
 
 
 def _fetch_error(row):
@@ -51,11 +52,11 @@ def _outlinks(world, url, forgiving):
     return [r.dst_url for r in rows if r.error is None]
 
 
-def _python_crawl(world, forgiving=False):
+def _python_crawl(world, forgiving=False, all_depths=None):
     _, _, seeds, depth = world
     out = {}
     for crawl_id, lst in seeds.items():
-        d = depth.get(crawl_id, 2)
+        d = all_depths or depth.get(crawl_id, 2)
         level = [u for _, u in sorted(lst)]
         if not level:
             continue
@@ -139,3 +140,47 @@ def test_link_reports_match_python(spark, sf001, world):
                  for r in crawling.page_link_edges(spark, sf001).collect()}
     assert got_edges == edges
     assert {tuple(r) for r in crawling.dead_links(spark, sf001).collect()} == dead
+
+
+def _first_seeds(world):
+    """The first ten distinct valid seeds of each crawl, with their outlinks or None."""
+    _, _, seeds, _ = world
+    return {(crawl_id, i, u): _outlinks(world, u, False)
+            for crawl_id, lst in seeds.items() for i, u in enumerate(list(dict.fromkeys(u for _, u in sorted(lst)))[:10])}
+
+
+def test_outlinks_of_seeds_match_python(spark, sf001, world, tmp_path):
+    want = _first_seeds(world)
+    rows = crawling.batch_outlinks(spark, sf001, str(tmp_path)).collect()
+    assert {(r.crawl_id, r.ord, r.url): r.links for r in rows} == want and len(rows) == len(want)
+    assert all((r.error is None) == (r.links is not None) for r in rows)
+    for r in rows:
+        page = world[0].get(_key(r.url))
+        if page is None or _fetch_error(page):
+            assert r.error == (_fetch_error(page) if page else "not_found")
+
+
+def test_flattened_seed_links_match_python(spark, sf001, world, tmp_path):
+    want, failed = {}, set()
+    for (crawl_id, i, url), links in _first_seeds(world).items():
+        if links is None:
+            failed.add((crawl_id, i, url))
+        elif links:
+            want[crawl_id] = want.get(crawl_id, []) + links
+    got = {}
+    for r in sorted(crawling.flatten_recover(spark, sf001, str(tmp_path)).collect()):
+        assert r.pos == len(got.setdefault(r.crawl_id, []))
+        got[r.crawl_id].append(r.url)
+    rejects = versions.read_version(spark, f"{tmp_path}/rejects", 0).collect()
+    assert got == want and {(r.crawl_id, r.ord, r.url) for r in rejects} == failed
+
+
+def test_seeds_and_their_links_match_python(spark, sf001, world):
+    assert _spark_crawl(crawling.frontier_union(spark, sf001)) == _python_crawl(world, all_depths=2)
+
+
+def test_crawl_summary_matches_python(spark, sf001, world):
+    want = _python_crawl(world)
+    for r in crawling.crawl_job(spark, sf001).collect():
+        urls = [u for _, u in want.get(r.crawl_id, [])]
+        assert (r.n_urls, r.n_distinct, r.n_seeds - r.n_bad_seeds) == (len(urls), len(set(urls)), len(world[2][r.crawl_id]))

@@ -95,9 +95,20 @@ def test_compacted_snapshot_equals_current_view(spark, tmp_path):
     for rows in ([(1, 1, 2.0, t0, t0)], [(1, 1, 3.0, t0 + dt.timedelta(hours=1), t0)]):
         spark.createDataFrame(rows, SCHEMAS["ratings"]).write.mode("append").parquet(src)
         jobs.ingest_ratings(jobs.source_stream(spark, src, "ratings"), movies, out).awaitTermination()
-    snapshot = jobs.compact(spark, out, str(tmp_path / "snapshot"))
+    snapshot = jobs.compact(spark, out)
     assert _rows(snapshot) == _rows(jobs.current_ratings(spark, out))
     assert [r.rating for r in snapshot.collect()] == [3.0]
+    # The stream goes on; readers take the snapshot and the later epochs only.
+    rows = [(1, 1, 1.0, t0, t0), (2, 1, 4.5, t0, t0)]
+    spark.createDataFrame(rows, SCHEMAS["ratings"]).coalesce(1).write.mode("append").parquet(src)
+    jobs.ingest_ratings(jobs.source_stream(spark, src, "ratings"), movies, out).awaitTermination()
+    current = jobs.current_ratings(spark, out)
+    assert _rows(current) == _rows(cleaning.clean_ratings(spark.read.schema(SCHEMAS["ratings"]).parquet(src), movies))
+    folded = versions.last_version(spark, f"{out}/snapshot")
+    logged = [f for f in current.inputFiles() if "/changes/" in f]
+    assert len(logged) < len(current.inputFiles()) and logged
+    assert all(int(f.split("/v=")[1].split("/")[0]) > folded for f in logged)
+    assert _rows(jobs.compact(spark, out)) == _rows(current)
 
 
 def test_merge_resumes_after_the_last_merged_batch(spark, sf001, tmp_path):
