@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelflow.llm import license_signatures as signatures
 from reelflow.llm.corpus import read_corpus
 
 
@@ -28,72 +29,24 @@ class Rule(NamedTuple):
 #: Phrases that are reported wherever they stand.
 BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Label, keyword, and the license's names in lower-case words.
-LICENSES = (
-    ("mit", "mit", "mit|mit x11"),
-    ("apache-1.1", "apache", "apache (?:software )?license (?:version |v)?1 1"),
-    ("apache-2", "apache", "apache (?:software )?(?:license )?(?:version |v)?2(?: 0)?"),
-    ("gpl-2", "gnu", "gnu (?:general public license|gpl) (?:version |v)?2(?: 0)?"),
-    ("gpl-3", "gnu", "gnu (?:general public license|gpl) (?:version |v)?3(?: 0)?"),
-    ("gpl", "gnu", "gnu (?:general public license|gpl)"),
-    ("gpl-2", "gpl", "gpl (?:version |v)?2(?: 0)?"),
-    ("gpl-3", "gpl", "gpl (?:version |v)?3(?: 0)?"),
-    ("lgpl-2.1", "lesser", "(?:gnu )?lesser general public license (?:version |v)?2 1"),
-    ("lgpl-3", "lesser", "(?:gnu )?lesser general public license (?:version |v)?3(?: 0)?"),
-    ("lgpl", "lesser", "(?:gnu )?lesser general public license"),
-    ("agpl-3", "affero", "(?:gnu )?affero general public license(?: version 3| v3)?"),
-    ("bsd-2-clause", "bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
-    ("bsd-3-clause", "bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)"),
-    ("bsd", "bsd", "bsd(?: style)?"),
-    ("mpl-1.1", "mozilla", "mozilla public license (?:version |v)?1 1"),
-    ("mpl-2", "mozilla", "mozilla public license(?: version| v)? ?2(?: 0)?"),
-    ("epl-1", "eclipse", "eclipse public license (?:version |v)?1(?: 0)?"),
-    ("epl-2", "eclipse", "eclipse public license (?:version |v)?2(?: 0)?"),
-    ("isc", "isc", "isc"),
-    ("zlib", "zlib", "zlib(?: libpng)?"),
-    ("boost-1", "boost", "boost software license(?: version)?(?: 1 0)?"),
-    ("artistic-2", "artistic", "artistic license(?: version)?(?: 2(?: 0)?)?"),
-    ("unlicense", "unlicense", "(?:the )?unlicense"),
-    ("wtfpl", "wtfpl", "wtfpl"),
-    ("cddl-1", "cddl", "cddl(?: version)?(?: 1 [01])?"),
-    ("eupl-1.2", "eupl", "eupl(?: version| v)?(?: 1 [012])?"),
-    ("ofl-1.1", "sil", "sil open font license(?: version)?(?: 1 1)?"),
-    ("gfdl", "documentation", "(?:gnu )?free documentation license(?: version)?(?: 1 [123])?"),
-    ("python-2", "python", "python software foundation license(?: version 2)?"),
-    ("postgresql", "postgresql", "postgresql"),
-    ("odbl-1", "odbl", "odbl(?: 1 0)?"),
-    ("cc0-1", "cc0", "cc0(?: 1 0)?"),
-    ("cc-by", "cc", "cc by(?: [1234] 0)?"),
-    ("cc-by-sa", "cc", "cc by sa(?: [1234] 0)?"),
-    ("cc-by-nd", "cc", "cc by nd(?: [1234] 0)?"),
-    ("cc-by-nc", "cc", "cc by nc(?: [1234] 0)?"),
-    ("cc-by-nc-sa", "cc", "cc by nc sa(?: [1234] 0)?"),
-    ("cc-by-nc-nd", "cc", "cc by nc nd(?: [1234] 0)?"),
-    ("cc-by", "creative", "creative commons attribution"),
-    ("cc-by-sa", "creative", "creative commons attribution share ?alike"),
-    ("cc-by-nc", "creative", "creative commons attribution non ?commercial"),
-    ("cc-by-nc-sa", "creative", "creative commons attribution non ?commercial share ?alike"),
-    ("cc-by-nd", "creative", "creative commons attribution no ?deriv(?:ative)?s?(?: works)?"),
-)
-
-#: How a text names its license, from the surest statement to a mere name; {} stands for the name.
-STATEMENTS = (
-    "spdx license identifier {}",
-    "(?:is |are )?(?:dual )?licensed under (?:the )?(?:terms of )?(?:the )?{}(?: licen[sc]e)?",
-    "(?:released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?{}(?: licen[sc]e)?",
-    "(?:subject to|governed by|covered by) (?:the )?(?:terms of )?(?:the )?{}(?: licen[sc]e)?",
-    "(?:the )?{} licen[sc]e",
-)
-
+#: How a text states its license; {} stands for the name.
+STATED = ("(?:spdx license identifier|(?:licensed|released|distributed|published|available|provided|offered|shared) under"
+          "|subject to|governed by|covered by) (?:either )?(?:the |an? )?(?:terms (?:and conditions )?of )?(?:the |an? )?{}(?: licen[sc]e)?")
+NAMED = "{} licen[sc]e"
+VERSION = "(?:version |ver |v ?)?"
 
 
 def signature_rules() -> tuple[Rule, ...]:
-    """Every license in every statement, and the names that need no statement."""
-    stated = [Rule(label, keyword, form.replace("{}", f"(?:{name})"), int(rank == len(STATEMENTS) - 1))
-              for label, keyword, name in LICENSES for rank, form in enumerate(STATEMENTS)]
-    bare = [Rule(label, keyword, name, 2) for label, keyword, name in LICENSES
-            if any(sure in name for sure in ("license", "gpl", "cc by", "cc0", "wtfpl", "cddl", "eupl", "odbl", "creative"))]
-    return (*stated, *bare)
+    """The signatures as rules: statements and sentences of the texts first, then full names, then abbreviations.
+
+    A longer form never has a worse priority than a shorter one that it can
+    hold, or both would be reported.
+    """
+    forms = [(signatures.SENTENCES, "{}", 0), (signatures.ADDRESSES, "{}", 0), (signatures.NAMES, STATED, 0),
+             (signatures.ABBREVIATIONS, STATED, 0), (signatures.WORDS, STATED, 0), (signatures.NAMES, "{}", 1),
+             (signatures.ABBREVIATIONS, NAMED, 1), (signatures.WORDS, NAMED, 1), (signatures.ABBREVIATIONS, "{}", 2)]
+    return tuple(Rule(label, keyword, form.replace("{}", f"(?:{pattern.replace('#', VERSION)})"), priority)
+                 for table, form, priority in forms for label, keyword, pattern in table)
 
 
 #: What a match of each priority is worth.

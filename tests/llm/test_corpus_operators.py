@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from reelflow.llm import (context_tree, decontamination, hash_tree, licenses, packing, preference, quality_rules,
-                          revisits, simhash, token_counts, tokenizing)
+from reelflow.llm import (context_tree, decontamination, hash_tree, license_signatures, licenses, packing, preference,
+                          quality_rules, revisits, simhash, token_counts, tokenizing)
 from reelflow.llm.components import connected_components
 
 WORDS = "the of river stone quiet market letter under window seven garden copper signal yellow habit north".split()
@@ -271,3 +271,64 @@ def test_licenses_and_overlaps(spark, docs, empty):
     assert [(found[i].n_base, found[i].first_word, found[i].last_word) for i in (0, 2, 3, 5)] == [(1, 1, 1), (0, None, None), (2, 0, 6), (1, 2, 2)]
     assert found[2].score == 0 and found[0].score == 1 and len(licenses.signature_rules()) > 200
     assert licenses.find_licenses(docs).count() == docs.count() and licenses.find_licenses(empty).count() == 0
+
+
+#: Notices as projects print them, and the labels they must get.
+NOTICES = {
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": "mit",
+    'license = "MIT OR Apache-2.0"': "apache-2,mit",
+    "SPDX-License-Identifier: Apache-2.0 OR MIT": "apache-2,mit",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+    "Redistribution and use in source and binary forms are permitted. Neither the name of the author nor the names of its contributors "
+    "may be used to endorse or promote products derived from this software without permission.": "bsd-3-clause",
+    "SPDX-License-Identifier: BSD-2-Clause": "bsd-2-clause",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that": "isc",
+    "This code is licensed under the GPL.": "gpl",
+    "See the General Public License for more details.": "gpl",
+    "GPLv2": "gpl-2",
+    "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software "
+    "Foundation, either version 3 of the License, or (at your option) any later version.": "gpl-3",
+    "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl-2.1",
+    "GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License": "lgpl-2.1",
+    "SPDX-License-Identifier: AGPL-3.0-only": "agpl-3",
+    "GNU Affero General Public License as published by the Free Software Foundation, either version 3": "agpl-3",
+    "SPDX-License-Identifier: MPL-2.0": "mpl-2",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
+    "SPDX-License-Identifier: EPL-2.0": "epl-2",
+    "made available under the terms of the Eclipse Public License v1.0": "epl-1",
+    "SPDX-License-Identifier: BSL-1.0": "boost-1",
+    "Licensed under the Apache License, Version 2.0 (the License)": "apache-2",
+    "3. The origin of this software must not be misrepresented": "zlib",
+    "This is free and unencumbered software released into the public domain.": "unlicense",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "cc-by-nc-sa",
+    "http://creativecommons.org/licenses/by-sa/3.0/": "cc-by-sa",
+    "under the terms of the GNU Free Documentation License, Version 1.3": "gfdl",
+    "in der Zeit mit Python 2.0, Apache, curl und PostgreSQL": "",
+}
+
+
+def plain_form(pattern):
+    """A text that a signature matches: first choices, nothing optional."""
+    pattern = re.sub(r"\(\?<=.*? or \)|\(\?!.*\)|#", "", pattern).replace("[^ ]+ ", "").replace("[sc]", "s")
+    while (shorter := re.sub(r"\(\?:([^()|]*)(?:\|[^()]*)?\)(\?|\{0,\d+\}\??)?", lambda m: "" if m[2] else m[1], pattern)) != pattern:
+        pattern = shorter
+    return re.sub(r"\[(.)[^]]*\]", r"\1", re.sub(r".\?", "", pattern))
+
+
+def test_every_license_is_found_by_its_notice(spark):
+    frame = spark.createDataFrame(list(enumerate(NOTICES)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.find_licenses(frame).collect()}
+    assert dict(zip(NOTICES, (found[i] for i in range(len(NOTICES))))) == NOTICES
+
+
+def test_every_signature_is_found_under_its_own_label(spark):
+    signatures = [s for table in (license_signatures.NAMES, license_signatures.ABBREVIATIONS, license_signatures.ADDRESSES,
+                                  license_signatures.SENTENCES) for s in table if "(?<=" not in s[2]]
+    signatures += [(label, word, f"licensed under the {pattern}") for label, word, pattern in license_signatures.WORDS]
+    assert len(signatures) > 200
+    texts = [plain_form(pattern) for _, _, pattern in signatures]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.find_licenses(frame).collect()}
+    for i, (label, _, _) in enumerate(signatures):
+        always = {name for phrase, name in licenses.BASE_PHRASES.items() if phrase in texts[i]}
+        assert found[i] == ",".join(sorted({label} | always)), texts[i]
