@@ -177,3 +177,13 @@ def test_top_k_agrees_with_als_recommendations(spark, fitted):
         assert sorted(ours[u].values(), reverse=True) == pytest.approx(
             sorted(theirs[u].values(), reverse=True), abs=1e-4)
         assert len(set(ours[u]) ^ set(theirs[u])) <= 2
+
+
+def test_ids_without_factors_are_not_scored(spark):
+    factors = "id long, features array<double>"
+    users = spark.createDataFrame([(1, [1.0, 2.0])], factors)
+    items = spark.createDataFrame([(10, [1.0, 1.0]), (20, [0.0, 1.0])], factors)
+    test = spark.createDataFrame([(1, 10, 4.0), (1, 30, 2.0), (2, 20, 5.0), (2, 30, 1.0)], "user_id long, movie_id long, rating double")
+    assert [tuple(r) for r in model.predict_ratings(test, users, items).collect()] == [(1, 10, 4.0, 3.0)]
+    assert tuple(model.rmse(test, users, items).first()) == (1.0, 1, 3)
+    assert {(r.user_id, r.movie_id) for r in recommend.recommend_unseen(users, items, test, 10).collect()} == {(1, 20)}
