@@ -4,9 +4,9 @@ The fingerprints form a binary trie that is joined with itself: pairs of nodes
 are walked down together, their differing bits are counted, and a pair is left
 as soon as it differs too much. Two fingerprints with at most three different
 bits have at most one of them in one half, so the join runs twice, once with
-each half on top and one difference allowed there; this keeps the upper levels
-thin. Subtrees are joined by different tasks, and a task reports links that
-connect its groups instead of all pairs.
+each half on top and one difference allowed there (half of those allowed in
+all); this keeps the upper levels thin. Subtrees are joined by different tasks,
+and a task reports links that connect its groups instead of all pairs.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -149,7 +150,8 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, subtree: int =
     turned = F.shiftleft(fp, 32).bitwiseOR(F.shiftrightunsigned(fp, 32))
     halves = fingerprints.select(F.posexplode(F.array(fp, turned)).alias("half", "value"))
     top = F.shiftrightunsigned("value", BITS - depth) if depth else F.lit(0).cast("long")
-    others = [top, *(top.bitwiseXOR(F.lit(1 << i)) for i in range(depth))]
+    others = [top.bitwiseXOR(F.lit(sum(1 << i for i in bits)).cast("long"))
+              for k in range(max_bits // 2 + 1) for bits in combinations(range(depth), k)]
     paired = (halves.withColumn("top", top).withColumn("other", F.explode(F.array(*others)))
               .select("half", "value", F.least("top", "other").alias("low"), F.greatest("top", "other").alias("high")))
     return paired.groupBy("half", "low", "high").applyInPandas(link, "a long, b long")

@@ -149,16 +149,20 @@ def test_near_duplicates_equal_all_pairs(docs, rows, empty):
     assert simhash.near_duplicates(empty).count() == simhash.keep_one_each(empty).count() == 0
 
 
-def test_trie_join_finds_every_group_across_subtrees(spark):
+@pytest.mark.parametrize("max_bits", [3, 4, 5])
+def test_trie_join_finds_every_group_across_subtrees(spark, max_bits):
     rng = random.Random(5)
     values = {rng.getrandbits(64) for _ in range(150)}
     for v in list(values)[:60]:
         for _ in range(6):
             v ^= sum(1 << b for b in rng.sample(range(64), rng.randrange(1, 5)))
             values.add(v)
+    # Two of four differing bits stand at the top of each half.
+    values |= {rng.getrandbits(64) for _ in range(20)}
+    values |= {v ^ (5 << 61 | 5 << 29) for v in list(values)[:40]}
     signed = [np.uint64(v).astype(np.int64).item() for v in values]
-    links = simhash.near_links(spark.createDataFrame([(v,) for v in signed], "fingerprint long"), subtree=16)
-    pairs = [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) & (2**64 - 1)).bit_count() <= 3]
+    links = simhash.near_links(spark.createDataFrame([(v,) for v in signed], "fingerprint long"), max_bits, subtree=16)
+    pairs = [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) & (2**64 - 1)).bit_count() <= max_bits]
     root = smallest_reachable(signed, pairs)
     found = {r.node: r.root for r in connected_components(links).collect()}
     assert {v: found.get(v, v) for v in signed} == root
