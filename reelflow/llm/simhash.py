@@ -158,12 +158,13 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, subtree: int =
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): fingerprint, text_hash and component_id.
+    """One row per row of ``docs`` (doc_id, text): fingerprint, text_hash, component_id and root.
 
     ``component_id`` is the smallest id that a document reaches over links of
     at most ``max_bits`` differing bits. Texts without words share fingerprint
     zero. Repeated rows stay; a null id belongs to its group but never names
-    it, and a group of null ids has a null name. Further columns are ignored.
+    it, and a group of null ids has a null name. ``root``, a fingerprint of the
+    group, tells those apart too. Further columns are ignored.
     """
     hashed = written(docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                                  fingerprint(F.col("text"), shingle).alias("fingerprint")), "simhash")
@@ -173,7 +174,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
     rooted = counted.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
         .withColumn("root", F.coalesce("root", "fingerprint"))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return join_counted(hashed, written(rooted.join(names, "root").select("fingerprint", "component_id", "n"), "simhash"),
+    return join_counted(hashed, written(rooted.join(names, "root").select("fingerprint", "component_id", "root", "n"), "simhash"),
                         "fingerprint", "n")
 
 
@@ -183,10 +184,9 @@ def keep_one_each(docs: DataFrame) -> DataFrame:
     The row with the smallest id stays; between equal ids a hash of the text
     decides, and of rows that are equal in both, one.
     """
-    found = near_duplicates(docs).withColumn("component_id", F.coalesce("component_id", "fingerprint"))
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
-    rows = found.groupBy("component_id", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
-    chosen = written(rows.groupBy("component_id").agg(F.min_by(F.struct("doc_id", "text_hash", "copies"), first).alias("c"))
+    rows = near_duplicates(docs).groupBy("root", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
+    chosen = written(rows.groupBy("root").agg(F.min_by(F.struct("doc_id", "text_hash", "copies"), first).alias("c"))
                      .select("c.*"), "simhash").distinct()
     # The documents travel as one column, so that none of theirs is taken for a key.
     whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))

@@ -149,6 +149,15 @@ def test_near_duplicates_equal_all_pairs(docs, rows, empty):
     assert simhash.near_duplicates(empty).count() == simhash.keep_one_each(empty).count() == 0
 
 
+def test_groups_of_null_ids_keep_one_row_each(spark):
+    text = prose(random.Random(6), 400)
+    near = next(t for i in range(400) if 0 < (simhash.simhash(t := " ".join([*text.split()[:i], "new", *text.split()[i:]]))
+                                              ^ simhash.simhash(text)).bit_count() <= 3)
+    docs = spark.createDataFrame([(None, text), (None, near), (None, ""), (0, "quiet river")], "doc_id long, text string")
+    kept = {r.text for r in simhash.keep_one_each(docs).collect()}
+    assert len(kept) == 3 and {"", "quiet river"} < kept
+
+
 @pytest.mark.parametrize("max_bits", [3, 4, 5])
 def test_trie_join_finds_every_group_across_subtrees(spark, max_bits):
     rng = random.Random(5)
