@@ -29,8 +29,9 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 BITS = 64
 
-#: Fingerprints that a subtree holds on average, and node pairs that a task walks at a time.
+#: Fingerprints that a subtree holds on average, how many times that at most, and node pairs that a task walks at a time.
 SUBTREE = 8_192
+HEAVY = 4
 WALKED = 1 << 20
 
 
@@ -129,31 +130,79 @@ def trie_links(values: np.ndarray, first: tuple[int, int], second: tuple[int, in
     return groups.root
 
 
+def _indexes(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The ranges of ``count`` indexes from each ``first``, one after the other."""
+    return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+
+
+def subtrees(halves: DataFrame, n: int, size: int = SUBTREE) -> tuple[list[np.ndarray], int]:
+    """Cut the tries of ``halves`` (half, value) over ``n`` fingerprints each into subtrees.
+
+    Returns the smallest value that each subtree can hold, for both halves,
+    and the greatest depth of a cut. Subtrees of over ``HEAVY`` times ``size``
+    fingerprints, as many near copies of one text make them, are cut further.
+    """
+    depth = min(24, max(0, math.ceil(math.log2(max(n, 1) / size))))
+    even = np.array([i << (BITS - depth) for i in range(1 << depth)], np.uint64)
+    starts, inside = [even, even], halves
+    while 0 < depth < BITS:
+        top = F.shiftrightunsigned("value", BITS - depth)
+        heavy = inside.groupBy("half", top.alias("top")).count().where(F.col("count") > HEAVY * size).drop("count").collect()
+        if not heavy:
+            break
+        tops = F.broadcast(halves.sparkSession.createDataFrame(heavy, "half int, top long"))
+        inside = halves.withColumn("top", top).join(tops, ["half", "top"], "left_semi").drop("top")
+        step = min(4, BITS - depth)
+        for half in (0, 1):
+            parts = [((r.top << step) + i) << (BITS - depth - step) for r in heavy if r.half == half for i in range(1 << step)]
+            starts[half] = np.union1d(starts[half], np.array(parts, np.uint64) & np.uint64(2**BITS - 1))
+        depth += step
+    return starts, depth
+
+
 def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, subtree: int = SUBTREE) -> DataFrame:
     """Links (a, b) that connect all ``fingerprints`` (column fingerprint, distinct) within ``max_bits`` bits."""
-    n = fingerprints.count()
-    depth = min(24, max(0, math.ceil(math.log2(max(n, 1) / subtree))))
+    fp = F.col("fingerprint")
+    turned = F.shiftleft(fp, 32).bitwiseOR(F.shiftrightunsigned(fp, 32))
+    halves = fingerprints.select(F.posexplode(F.array(fp, turned)).alias("half", "value"))
+    starts, depth = subtrees(halves, fingerprints.count(), subtree)
+    # The bits in which the tops of two subtrees may differ.
+    flips = np.array([sum(1 << (BITS - 1 - i) for i in (*upper, *lower))
+                      for k in range(max_bits // 2 + 1) for upper in combinations(range(min(depth, BITS // 2)), k)
+                      for m in range(max_bits - k + 1) for lower in combinations(range(BITS // 2, depth), m)], np.uint64)
+
+    def pair(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for half, tops in enumerate(starts):
+                values = frame["value"].to_numpy(np.int64)[frame["half"].to_numpy() == half]
+                own, at = np.unique(np.searchsorted(tops, values.view(np.uint64), "right") - 1, return_inverse=True)
+                free = (np.append(tops[1:], np.uint64(0)) - tops - np.uint64(1))[own]
+                of, flip = np.nonzero((free[:, None] & flips) == 0)
+                first = tops[own[of]] ^ flips[flip]
+                low = np.searchsorted(tops, first, "right") - 1
+                count = np.searchsorted(tops, first | free[of], "right") - low
+                of, other = np.unique(np.stack([np.repeat(of, count), _indexes(low, count)]), axis=1)
+                count = np.bincount(of, minlength=len(own))
+                begin = np.cumsum(count) - count
+                for rows in np.array_split(np.arange(len(values)), count[at].sum() // WALKED + 1):
+                    copies = count[at[rows]]
+                    a, b = np.repeat(own[at[rows]], copies), other[_indexes(begin[at[rows]], copies)]
+                    yield pd.DataFrame({"half": half, "value": np.repeat(values[rows], copies),
+                                        "low": tops[np.minimum(a, b)].view(np.int64), "high": tops[np.maximum(a, b)].view(np.int64)})
 
     def link(frame: pd.DataFrame) -> pd.DataFrame:
         values = np.unique(frame["value"].to_numpy(np.int64).view(np.uint64))
-        low, high, half = (int(frame[c].iloc[0]) for c in ("low", "high", "half"))
-        edge = len(values) if low == high else int(np.searchsorted(values, np.uint64(high) << np.uint64(BITS - depth)))
+        low, high = (frame[c].to_numpy(np.int64)[:1].view(np.uint64)[0] for c in ("low", "high"))
+        edge = len(values) if low == high else int(np.searchsorted(values, high))
         second = (0, len(values)) if low == high else (edge, len(values))
         if edge == 0 or second[0] == second[1]:
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         root = trie_links(values, (0, edge), second, max_bits)
         linked = np.flatnonzero(root != np.arange(len(root)))
-        whole = values if half == 0 else (values << np.uint64(32)) | (values >> np.uint64(32))
+        whole = values if frame["half"].iloc[0] == 0 else (values << np.uint64(32)) | (values >> np.uint64(32))
         return pd.DataFrame({"a": whole[linked].view(np.int64), "b": whole[root[linked]].view(np.int64)})
 
-    fp = F.col("fingerprint")
-    turned = F.shiftleft(fp, 32).bitwiseOR(F.shiftrightunsigned(fp, 32))
-    halves = fingerprints.select(F.posexplode(F.array(fp, turned)).alias("half", "value"))
-    top = F.shiftrightunsigned("value", BITS - depth) if depth else F.lit(0).cast("long")
-    others = [top.bitwiseXOR(F.lit(sum(1 << i for i in bits)).cast("long"))
-              for k in range(max_bits // 2 + 1) for bits in combinations(range(depth), k)]
-    paired = (halves.withColumn("top", top).withColumn("other", F.explode(F.array(*others)))
-              .select("half", "value", F.least("top", "other").alias("low"), F.greatest("top", "other").alias("high")))
+    paired = halves.mapInPandas(pair, "half int, value long, low long, high long")
     return paired.groupBy("half", "low", "high").applyInPandas(link, "a long, b long")
 
 

@@ -177,6 +177,20 @@ def test_trie_join_finds_every_group_across_subtrees(spark, max_bits):
     assert {v: found.get(v, v) for v in signed} == root
 
 
+def test_near_copies_of_one_text_are_cut_into_small_subtrees(spark):
+    rng = random.Random(9)
+    text, places = rng.getrandbits(64), rng.sample(range(64), 14)
+    values = {rng.getrandbits(64) for _ in range(200)} | {text ^ sum(1 << b for b in rng.sample(places, rng.randrange(9))) for _ in range(400)}
+    signed = [np.uint64(v).astype(np.int64).item() for v in values]
+    frame = spark.createDataFrame([(v,) for v in signed], "fingerprint long")
+    starts, _ = simhash.subtrees(frame.select(F.lit(0).alias("half"), F.col("fingerprint").alias("value")), len(values), 16)
+    held = np.searchsorted(starts[0], np.array(sorted(values), np.uint64), "right")
+    assert np.bincount(held).max() <= 16 * simhash.HEAVY
+    root = smallest_reachable(signed, [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) & (2**64 - 1)).bit_count() <= 3])
+    found = {r.node: r.root for r in connected_components(simhash.near_links(frame, subtree=16)).collect()}
+    assert {v: found.get(v, v) for v in signed} == root
+
+
 def test_benchmark_items_are_found_with_edits(spark, docs, empty):
     rng = random.Random(8)
     vocabulary = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(400)]
