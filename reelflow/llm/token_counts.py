@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.llm.corpus import read_corpus
-from reelflow.llm.tokenizing import CACHED_WORDS, TextEncoder, read_tokenizer, text_encoder, tokenizer_path
+from reelflow.llm.tokenizing import CACHED_LENGTH, CACHED_WORDS, TextEncoder, read_tokenizer, text_encoder, tokenizer_path
 
 #: Documents read to find frequent words, and words in the table sent to every task.
 SAMPLED_DOCUMENTS = 2_000
@@ -35,8 +35,8 @@ def frequent_lengths(docs: DataFrame, tokenizer_json: str, sampled: int = SAMPLE
         for frame in frames:
             for text in frame["text"].dropna():
                 seen.update((encoder.words(text) or [""])[1:])
-        top = seen.most_common(size)
-        yield pd.DataFrame({"word": [w for w, _ in top], "n": [n for _, n in top]})
+        if seen:
+            yield pd.DataFrame(seen.most_common(size), columns=["word", "n"])
 
     top = (sample.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "word").limit(size).select("word"))
@@ -55,7 +55,9 @@ class _Lengths(dict):
         if len(self) >= CACHED_WORDS + len(self.frequent):
             self.clear()
             self.update(self.frequent)
-        n = self[word] = len(self.encode_word(" " + word))
+        n = len(self.encode_word(" " + word))
+        if len(word) <= CACHED_LENGTH:
+            self[word] = n
         return n
 
 

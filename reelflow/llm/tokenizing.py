@@ -19,12 +19,21 @@ from tokenizers import Tokenizer
 #: A space that does not open a word: the tokenizer then joins or divides white space.
 _LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
 
+#: Blanks in a row that are too many for the faster encoder, which tries every end of a run.
+_LONG_BLANK = re.compile(r"(?<!\s)\s{10000}")
+
+#: A line break between two visible characters, which is a token of its own.
+_LONE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
+
 #: How byte-level tokenizers split a text before they merge.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Words that one Python worker remembers before it starts anew.
 CACHED_WORDS = 500_000
 
+#: Characters of the longest word remembered: longer ones seldom return.
+CACHED_LENGTH = 100
+
 
 def tokenizer_path(name: str) -> str:
     """File ``name`` in the folder that the environment variable TOKENIZER_DIR names."""
@@ -53,14 +62,15 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        line, _, rest = word.partition("\n")
-        if line and rest and not line[-1].isspace() and not rest[0].isspace():
-            return self[line] + self.marks["\n"] + self.inner[rest]
+        line, *more = _LONE_BREAK.split(word)
+        if more:
+            return self.marks["\n"].join([self[line], *map(self.inner.__getitem__, more)])
         if word[-1:] in self.marks and word[:-1].isalpha():
             ids = self[word[:-1]] + self.marks[word[-1]]
         else:
             ids = packed(self.encode(self.before + word))
-        self[word] = ids
+        if len(word) <= CACHED_LENGTH:
+            self[word] = ids
         return ids
 
 
@@ -117,7 +127,8 @@ class TextEncoder:
 
     def words(self, text: str) -> list[str] | None:
         """The words to look up, or None for a text to encode as a whole."""
-        if not self.by_word or _LOOSE_SPACE.search(text) or any(s in text for s in self.special):
+        if (not self.by_word or _LOOSE_SPACE.search(text) or _LONG_BLANK.search(text)
+                or any(s in text for s in self.special)):
             return None
         return text.split(" ")
 

@@ -62,6 +62,19 @@ def test_token_counts_equal_the_tokenizer(docs, rows, empty, tokenizer):
     assert token_counts.count_tokens(empty, tokenizer).count() == 0
 
 
+def test_word_lists_and_long_runs_of_blanks_are_encoded_like_the_tokenizer(tokenizer):
+    library, encoder = Tokenizer.from_str(tokenizer), tokenizing.TextEncoder(tokenizer)
+    lines = "\n".join(f"word{i % 977}" for i in range(100_000))
+    for text in (lines, f"a {lines}", "a b" + "\n" * 1_000_000 + "c", "x y" + "\t" * 20_000, "a\nb\n\nc\n d.\ne,\nf\x1c\ng"):
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text) == tokenizing.packed(ids)
+
+
+def test_tasks_without_words_are_counted(spark, tokenizer):
+    few = spark.createDataFrame([(1, "one two"), (2, "three"), (3, None)], "doc_id long, text string").repartition(8)
+    assert ordered(token_counts.count_tokens(few, tokenizer).select("doc_id", "n_tokens").collect()) == [(1, 2), (2, 1), (3, 0)]
+
+
 def test_packed_pieces_hold_every_token_once(docs, rows, empty, tokenizer):
     library = Tokenizer.from_str(tokenizer)
     pieces = packing.pack(docs, tokenizer, length=64, window=8).collect()
