@@ -24,7 +24,7 @@ from reelflow.functions.ratings import current_order_key, rejection_reason
 
 RATING_COLS = ["user_id", "movie_id", "rating", "rated_at", "ingested_at"]
 
-_VALID_SQL = """
+VALID_SQL = """
     user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND rated_at IS NOT NULL
     AND rating >= 0.5 AND rating <= 5.0 AND rating * 2 = FLOOR(rating * 2)
     AND movie_id IN (SELECT movie_id FROM movies)"""
@@ -34,7 +34,7 @@ CLEAN_RATINGS_SQL = f"""
 SELECT user_id, movie_id, rating, rated_at, ingested_at FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id, movie_id
                                ORDER BY rated_at DESC, ingested_at DESC, rating DESC) AS rn
-  FROM ratings WHERE {_VALID_SQL}) t
+  FROM ratings WHERE {VALID_SQL}) t
 WHERE rn = 1
 """
 RATING_QUARANTINE_SQL = """
@@ -72,10 +72,10 @@ SELECT user_id, movie_id, rating, rated_at, origin FROM (
                                ORDER BY rated_at DESC, prio DESC, ingested_at DESC,
                                         rating DESC) AS rn
   FROM (SELECT user_id, movie_id, rating, rated_at, ingested_at, 0 AS prio, 'base' AS origin
-        FROM ratings WHERE {_VALID_SQL}
+        FROM ratings WHERE {VALID_SQL}
         UNION ALL
         SELECT user_id, movie_id, rating, rated_at, ingested_at, 1, 'incoming'
-        FROM incoming_ratings WHERE {_VALID_SQL}) u) t
+        FROM incoming_ratings WHERE {VALID_SQL}) u) t
 WHERE rn = 1
 """
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelflow.functions.urls import fetch_key, normalise_seed, seed_error
 from reelflow.operators import links as L
+from reelflow.operators.membership import probably_among
 from reelflow.operators.ranking import rank_within
 from reelflow.sources import versions
 
@@ -70,12 +71,16 @@ def page_links(latest: DataFrame) -> DataFrame:
     return L.resolve_links(L.extract_links(html_pages(latest)))
 
 
-def latest_links(pages: DataFrame) -> DataFrame:
-    """``page_links`` of the latest fetches of ``pages``. All pages are parsed
-    where they are read and the links of superseded ones dropped afterwards, so
+def latest_anchors(pages: DataFrame, extract=L.extract_links) -> DataFrame:
+    """The anchors of the latest fetches of ``pages``. All pages are parsed
+    where they are read and the anchors of superseded ones dropped afterwards, so
     that links are shuffled, never page bodies."""
-    found = L.extract_links(html_pages(pages)).join(superseded_pages(pages), "page_id", "left_anti")
-    return L.resolve_links(found)
+    return extract(html_pages(pages)).join(superseded_pages(pages), "page_id", "left_anti")
+
+
+def latest_links(pages: DataFrame) -> DataFrame:
+    """``page_links`` of the latest fetches of ``pages``."""
+    return L.resolve_links(latest_anchors(pages))
 
 
 def page_outlinks(latest: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -104,10 +109,11 @@ def strict_edges(outlinks: DataFrame) -> DataFrame:
 
 
 def forgiving_edges(latest: DataFrame, resolved: DataFrame) -> DataFrame:
-    """``fetch_key, pos, dst_url`` for every valid link of every HTML page."""
+    """``fetch_key, pos, dst_url`` for every valid link of every HTML page;
+    ``pos`` counts these links only."""
     keys = html_pages(latest).select("page_id", "fetch_key")
-    return (resolved.where(F.col("error").isNull()).join(keys, "page_id")
-            .select("fetch_key", "pos", "dst_url"))
+    return (L.collect_forgiving(resolved).join(keys, "page_id")
+            .select("fetch_key", F.posexplode("links").alias("pos", "dst_url")))
 
 
 # Seeds and frontiers -------------------------------------------------------
@@ -125,9 +131,14 @@ def rejected_seeds(seeds: DataFrame) -> DataFrame:
             .where(F.col("error").isNotNull()))
 
 
-def fetch_pages(validated: DataFrame, latest: DataFrame) -> DataFrame:
-    """Per seed: the stored HTML body or an error value."""
-    pages = latest.select("fetch_key", "html",
+def fetch_pages(validated: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per seed: the stored HTML body or an error value.
+
+    ``pages`` are all stored fetches. Those that no seed asks for are dropped
+    where they are read, so their bodies are never moved.
+    """
+    wanted = validated.select(fetch_key(F.col("url")).alias("key"))
+    pages = latest_pages(probably_among(pages, fetch_key(F.col("url")), wanted)).select("fetch_key", "html",
                           fetch_error(F.col("status"), F.col("content_type")).alias("_ferr"),
                           F.lit(True).alias("_found"))
     joined = validated.join(pages, fetch_key(F.col("url")) == F.col("fetch_key"), "left")
@@ -181,16 +192,34 @@ def expand(expanded: DataFrame, edges: DataFrame) -> DataFrame:
             .join(e, "_fk").select("crawl_id", "d", "k1", "k2", "url"))
 
 
-def number_levels(levels: DataFrame) -> DataFrame:
+#: Seed positions that are numbered together.
+SEED_STRETCH = 1000
+
+
+def number_levels(levels: DataFrame, capped: bool = True) -> DataFrame:
     """Give every crawl row its 0-based position ``ord`` across levels.
 
-    A crawl's rows in (level, k1, k2) order are exactly its output order, so
-    ``ord`` is the row's rank within its crawl under that order, computed by a
-    distributed numbering rather than a per-crawl window.
+    The links of one parent are counted from 0 already (``k2``), so a row's
+    position is the number of rows on earlier levels and under earlier parents,
+    plus its place under its own. With a cap, a crawl has few parents, and these
+    sums need one small row for each. Seeds have no parent and are counted in
+    stretches. Without a cap, rows are numbered by a distributed sort.
     """
-    numbered = rank_within(levels.select("crawl_id", "level", "k1", "k2", "url"), ["crawl_id"],
-                           [F.asc("level"), F.asc("k1"), F.asc("k2")], "ord")
-    return numbered.select("crawl_id", "ord", F.col("level").cast("int").alias("level"), "url")
+    if not capped:
+        numbered = rank_within(levels.select("crawl_id", "level", "k1", "k2", "url"), ["crawl_id"],
+                               [F.asc("level"), F.asc("k1"), F.asc("k2")], "ord")
+        return numbered.select("crawl_id", "ord", F.col("level").cast("int").alias("level"), "url")
+    seeds, keys = F.col("level") == 0, ["crawl_id", "level", "part"]
+    part = F.when(seeds, F.floor(F.col("k1") / SEED_STRETCH)).otherwise(F.col("k1")).cast("int")
+    rows = levels.withColumn("part", part)
+    before = Window.partitionBy("crawl_id").orderBy("level", "part")
+    offsets = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+               .select(*keys, (F.sum("n").over(before) - F.col("n")).alias("offset")))
+    in_stretch = F.row_number().over(Window.partitionBy("crawl_id", "part").orderBy("k1", "url")) - 1
+    placed = (rows.where(seeds).withColumn("place", in_stretch)
+              .unionByName(rows.where(~seeds).withColumn("place", F.col("k2"))))
+    return placed.join(offsets, keys).select("crawl_id", (F.col("offset") + F.col("place")).cast("int").alias("ord"),
+                                             F.col("level").cast("int").alias("level"), "url")
 
 
 def run_crawl(level0: DataFrame, edges: DataFrame, work_dir: str, cap: int | None = DEFAULT_CAP,
@@ -225,7 +254,7 @@ def run_crawl(level0: DataFrame, edges: DataFrame, work_dir: str, cap: int | Non
         current = versions.commit_version(spark, root, i + 1, expand(exp, edges))
     levels = versions.read_all(spark, root, "crawl_id bigint, d int, k1 int, k2 int, url string",
                                "level")
-    return number_levels(levels.where(F.col("level") < F.col("d")))
+    return number_levels(levels.where(F.col("level") < F.col("d")), capped=cap is not None)
 
 
 def reachable(level0: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:

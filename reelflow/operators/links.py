@@ -105,13 +105,13 @@ def _resolve_udf(base: pd.Series, href: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"dst_url": [d for d, _ in out], "error": [e for _, e in out]})
 
 
-def resolve_links(links: DataFrame) -> DataFrame:
-    """Resolve each href against its page URL: ``page_id, pos, href, dst_url, error``;
-    ``dst_url`` is null exactly when ``error`` is set."""
+def resolve_links(links: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Resolve each href against its page URL: ``page_id, pos, href, dst_url, error``
+    and the columns ``keep``; ``dst_url`` is null exactly when ``error`` is set."""
     r = _resolve_udf(F.col("src_url"), F.col("href"))
     return (links.withColumn("_r", r)
             .select("page_id", "pos", "href", F.col("_r.dst_url").alias("dst_url"),
-                    F.col("_r.error").alias("error")))
+                    F.col("_r.error").alias("error"), *keep))
 
 
 def _ordered(resolved: DataFrame, key: str) -> DataFrame:

@@ -14,6 +14,8 @@ come out of one aggregate pass.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -134,6 +136,31 @@ def rmse(test: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> D
                       F.count(F.when(F.col("prediction").isNull(), 1)).alias("n_dropped"))
 
 
+def fit_users(ratings: DataFrame, item_factors: DataFrame, reg: float = ALS_REG) -> DataFrame:
+    """Factors of users for fixed title factors: ``id, n_ratings, features``.
+
+    One half-step of the fit: each user gets the vector that minimises the squared
+    error on their ratings (user_id, movie_id, rating) plus ``reg`` times their
+    number times its squared length. Ratings of titles without factors don't
+    count; users without any other are left out. A user's ratings, at most one
+    for each title, meet in one row.
+    """
+
+    @F.pandas_udf("array<double>")
+    def solve(ratings: pd.Series, features: pd.Series) -> pd.Series:
+        solved = []
+        for r, v in zip(ratings, features):
+            v = np.stack(v).astype(float)
+            solved.append(np.linalg.solve(v.T @ v + reg * len(v) * np.eye(v.shape[1]), v.T @ np.asarray(r, float)))
+        return pd.Series(solved, dtype=object)
+
+    titles = item_factors.select(F.col("id").alias("movie_id"), "features")
+    rated = F.sort_array(F.collect_list(F.struct("movie_id", "rating", "features")))
+    return (ratings.join(titles, "movie_id").groupBy(F.col("user_id").alias("id")).agg(rated.alias("rated"))
+            .select("id", F.size("rated").cast("bigint").alias("n_ratings"),
+                    solve("rated.rating", "rated.features").alias("features")))
+
+
 def mean_baseline_rmse(train: DataFrame, test: DataFrame) -> DataFrame:
     """One row: RMSE of predicting the training mean for every test pair.
 

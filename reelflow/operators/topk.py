@@ -8,6 +8,10 @@ multiplies the two factor matrices with NumPy, masks excluded candidates and
 keeps the k best per query. With more than one block the per-block winners
 (at most k per query and block) are merged with a per-query window.
 
+Most pairs are never multiplied. A dot product is at most the product of the two
+vectors' lengths, so each task takes its candidates from the longest to the
+shortest and leaves a query once no shorter one can reach its k-th best score.
+
 Memory per task is bounded by ``block_rows`` x ``group_rows`` x rank, whatever
 the catalog or user count; the candidate blocks are replicated once per query
 group and the queries once per block, both through ordinary shuffles.
@@ -22,6 +26,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,134 +38,103 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("score", T.DoubleType()),
 ])
 
-CHUNK = 256       # queries multiplied at a time inside a task
-MIN_GROUP = 1000  # fewest queries per group when spreading groups over cores
-
-
-def _best_k(scores: np.ndarray, cids: np.ndarray, k: int):
-    """Indices of the k best entries of one score row (higher score first, then
-    lower id); entries at -inf are never chosen. ``cids`` is ascending."""
-    valid = np.isfinite(scores)
-    n_valid = int(valid.sum())
-    if n_valid == 0:
-        return np.empty(0, dtype=np.int64)
-    take = min(k, n_valid)
-    if n_valid <= k:
-        idx = np.nonzero(valid)[0]
-    else:
-        kth = np.partition(scores, len(scores) - take)[len(scores) - take]
-        above = np.nonzero(scores > kth)[0]
-        ties = np.nonzero(scores == kth)[0][: take - len(above)]
-        idx = np.concatenate([above, ties])
-    order = np.lexsort((cids[idx], -scores[idx]))
-    return idx[order][:take]
-
-
-def _chunk_best(s: np.ndarray, cids: np.ndarray, k: int):
-    """Row-wise k best of a score matrix: (row, col) index arrays in output order.
-
-    Rows whose k-th best score is unique are handled with one argpartition for
-    the whole chunk; rows with ties across the cut (or fewer than k valid
-    entries) use the exact per-row selection.
-    """
-    rows, cols = [], []
-    n = s.shape[1]
-    take = min(k, n)
-    if take == 0:
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-    part = np.argpartition(-s, take - 1, axis=1)[:, :take]
-    kth = np.take_along_axis(s, part, axis=1).min(axis=1)
-    clean = np.isfinite(kth) & ((s >= kth[:, None]).sum(axis=1) == take)
-    if clean.any():
-        sel = np.sort(part[clean], axis=1)
-        vals = np.take_along_axis(s[clean], sel, axis=1)
-        order = np.argsort(-vals, axis=1, kind="stable")
-        sel = np.take_along_axis(sel, order, axis=1)
-        rows.append(np.repeat(np.nonzero(clean)[0], take))
-        cols.append(sel.ravel())
-    for r in np.nonzero(~clean)[0]:
-        best = _best_k(s[r], cids, k)
-        rows.append(np.full(len(best), r, dtype=np.int64))
-        cols.append(best)
-    if not rows:
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-    r_all, c_all = np.concatenate(rows), np.concatenate(cols)
-    # Keep rows together and in order: a stable sort on the row index.
-    order = np.argsort(r_all, kind="stable")
-    return r_all[order], c_all[order]
-
-
-def _block_top_k(k: int, cosine: bool, round_digits: int | None, exclude_self: bool):
-    def empty() -> pd.DataFrame:
-        return pd.DataFrame({"qid": pd.Series([], dtype="int64"),
-                             "rank": pd.Series([], dtype="int32"),
-                             "cid": pd.Series([], dtype="int64"),
-                             "score": pd.Series([], dtype="float64")})
-
+CHUNK = 256           # queries multiplied at a time inside a task
+MIN_GROUP = 1000      # fewest queries per group when spreading groups over cores
+FIRST_STRETCH = 256   # candidates scored first; each further stretch is twice as long
+ROUNDING = 1 + 1e-9   # what a computed dot product may exceed the product of the lengths by
+
+
+def _keep_best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k best scores of every row with their ids, best first, ties to the lower id."""
+    if scores.shape[1] > k:
+        best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+        kth = np.take_along_axis(scores, best, axis=1).min(axis=1)
+        tied = np.isfinite(kth) & ((scores >= kth[:, None]).sum(axis=1) > k)
+        for row in np.flatnonzero(tied):
+            at = np.flatnonzero(scores[row] >= kth[row])
+            best[row] = at[np.lexsort((ids[row, at], -scores[row, at]))[:k]]
+        scores, ids = np.take_along_axis(scores, best, axis=1), np.take_along_axis(ids, best, axis=1)
+    order = np.lexsort((ids, -scores), axis=1)
+    return np.take_along_axis(scores, order, axis=1), np.take_along_axis(ids, order, axis=1)
+
+
+def _barred(q: pd.DataFrame, cids: np.ndarray, genres: np.ndarray | None, exclude_self: bool) -> np.ndarray | None:
+    """Which candidates (columns) must not be returned for which queries (rows); None if all may."""
+    if not (exclude_self or "excl" in q or "genre" in q):
+        return None
+    barred = np.zeros((len(q), len(cids)), dtype=bool)
+    order = np.argsort(cids)
+
+    def bar(rows: np.ndarray, ids: np.ndarray) -> None:
+        at = order[np.minimum(np.searchsorted(cids, ids, sorter=order), len(cids) - 1)]
+        hit = cids[at] == ids
+        barred[rows[hit], at[hit]] = True
+
+    if exclude_self:
+        bar(np.arange(len(q)), q["qid"].to_numpy(dtype=np.int64))
+    if "excl" in q:
+        lists = [np.asarray(x if x is not None else [], dtype=np.int64) for x in q["excl"]]
+        bar(np.repeat(np.arange(len(q)), [len(x) for x in lists]), np.concatenate(lists))
+    if "genre" in q:
+        wanted = pd.to_numeric(q["genre"], errors="coerce").to_numpy(dtype=float)
+        rows = np.flatnonzero(~np.isnan(wanted))
+        bits = np.left_shift(np.int64(1), wanted[rows].astype(np.int64))
+        barred[rows] |= (genres[None, :] & bits[:, None]) == 0
+    return barred
+
+
+def _block_top_k(k: int, cosine: bool, round_digits: int | None, exclude_self: bool, scored: Accumulator | None):
     def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or c.empty:
-            return empty()
-        c = c.sort_values("cid", kind="stable")
-        cids = c["cid"].to_numpy(dtype=np.int64)
-        cmat = np.stack(c["features"].to_numpy()).astype(np.float64)
-        cnorm = np.sqrt((cmat * cmat).sum(axis=1)) if cosine else None
-        cgenre = c["genre_mask"].to_numpy(dtype=np.int64) if "genre_mask" in c else None
-        qids = q["qid"].to_numpy(dtype=np.int64)
+        found = {"qid": [np.empty(0, np.int64)], "rank": [np.empty(0, np.int32)],
+                 "cid": [np.empty(0, np.int64)], "score": [np.empty(0)]}
+        if not (q.empty or c.empty):
+            cmat = np.stack(c["features"].to_numpy()).astype(np.float64)
+            lengths = np.sqrt((cmat * cmat).sum(axis=1))
+            longest = np.argsort(-lengths, kind="stable")
+            cmat, lengths = cmat[longest], lengths[longest]
+            cids = c["cid"].to_numpy(dtype=np.int64)[longest]
+            genres = c["genre_mask"].to_numpy(dtype=np.int64)[longest] if "genre_mask" in c else None
+            for start in range(0, len(q), CHUNK):
+                some = q.iloc[start:start + CHUNK]
+                scores, ids = best_of(some, cmat, lengths, cids, _barred(some, cids, genres, exclude_self))
+                rows, places = np.nonzero(np.isfinite(scores))
+                for name, values in (("qid", some["qid"].to_numpy(dtype=np.int64)[rows]), ("rank", (places + 1).astype(np.int32)),
+                                     ("cid", ids[rows, places]), ("score", scores[rows, places])):
+                    found[name].append(values)
+        return pd.DataFrame({name: np.concatenate(parts) for name, parts in found.items()})
+
+    def best_of(q, cmat, lengths, cids, barred) -> tuple[np.ndarray, np.ndarray]:
         qmat = np.stack(q["features"].to_numpy()).astype(np.float64)
-        qnorm = np.sqrt((qmat * qmat).sum(axis=1)) if cosine else None
-        qgenre = q["genre"].to_numpy() if "genre" in q else None
-        excl = q["excl"].to_numpy() if "excl" in q else None
-        out_q, out_r, out_c, out_s = [], [], [], []
-        for start in range(0, len(qids), CHUNK):
-            stop = min(start + CHUNK, len(qids))
-            s = qmat[start:stop] @ cmat.T
+        qlengths = np.sqrt((qmat * qmat).sum(axis=1))
+        scores, ids = np.full((len(q), k), -np.inf), np.full((len(q), k), np.iinfo(np.int64).max)
+        # Cosines don't depend on lengths, so they are all taken at once.
+        low, stretch = 0, len(cids) if cosine else FIRST_STRETCH
+        left = np.arange(len(q))
+        while low < len(cids) and len(left):
+            high = min(low + stretch, len(cids))
+            new = qmat[left] @ cmat[low:high].T
             if cosine:
-                s = s / np.outer(qnorm[start:stop], cnorm)
+                new /= np.outer(qlengths[left], lengths[low:high])
             if round_digits is not None:
-                s = np.round(s, round_digits)
-            if exclude_self:
-                pos = np.minimum(np.searchsorted(cids, qids[start:stop]), len(cids) - 1)
-                hit = cids[pos] == qids[start:stop]
-                s[np.nonzero(hit)[0], pos[hit]] = -np.inf
-            if excl is not None:
-                lists = [np.asarray(x if x is not None else [], dtype=np.int64)
-                         for x in excl[start:stop]]
-                lens = np.fromiter((len(x) for x in lists), dtype=np.int64, count=len(lists))
-                if lens.sum():
-                    flat = np.concatenate(lists)
-                    rows = np.repeat(np.arange(len(lists)), lens)
-                    pos = np.minimum(np.searchsorted(cids, flat), len(cids) - 1)
-                    hit = cids[pos] == flat
-                    s[rows[hit], pos[hit]] = -np.inf
-            if qgenre is not None:
-                g = pd.to_numeric(pd.Series(qgenre[start:stop]), errors="coerce").to_numpy()
-                has = ~np.isnan(g)
-                if has.any():
-                    bits = np.left_shift(np.int64(1), g[has].astype(np.int64))
-                    lacks = (cgenre[None, :] & bits[:, None]) == 0
-                    sub = s[has]
-                    sub[lacks] = -np.inf
-                    s[has] = sub
-            rows, cols = _chunk_best(s, cids, k)
-            if len(rows) == 0:
-                continue
-            starts = np.r_[0, np.nonzero(np.diff(rows))[0] + 1]
-            rank = np.arange(len(rows)) - np.repeat(starts, np.diff(np.r_[starts, len(rows)])) + 1
-            out_q.append(qids[start:stop][rows])
-            out_r.append(rank.astype(np.int32))
-            out_c.append(cids[cols])
-            out_s.append(s[rows, cols])
-        if not out_q:
-            return empty()
-        return pd.DataFrame({"qid": np.concatenate(out_q), "rank": np.concatenate(out_r),
-                             "cid": np.concatenate(out_c), "score": np.concatenate(out_s)})
+                new = np.round(new, round_digits)
+            if barred is not None:
+                new[barred[left, low:high]] = -np.inf
+            if scored is not None:
+                scored.add(new.size)
+            scores[left], ids[left] = _keep_best(np.hstack([scores[left], new]),
+                                                 np.hstack([ids[left], np.broadcast_to(cids[low:high], new.shape)]), k)
+            low, stretch = high, 2 * stretch
+            if low < len(cids):
+                left = left[scores[left, -1] <= qlengths[left] * lengths[low] * ROUNDING]
+        return scores, ids
+
     return run
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, *,
           exclude: DataFrame | None = None, exclude_self: bool = False, cosine: bool = False,
           round_digits: int | None = None, block_rows: int = 20000,
-          group_rows: int = 20000) -> DataFrame:
+          group_rows: int = 20000, scored: Accumulator | None = None) -> DataFrame:
     """The k best candidates per query.
 
     queries     ``qid bigint, features array<float|double>`` and optionally
@@ -169,6 +143,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, *,
     exclude     optional ``(qid, cid)`` pairs never to return (e.g. rated titles)
     cosine      score by cosine instead of the plain dot product
     round_digits  round scores before ranking (stable ties for cosines)
+    scored      counts the pairs that were multiplied, once the result is computed
 
     Returns ``qid, rank (1..k, dense), cid, score``.
     """
@@ -207,7 +182,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, *,
     c = (candidates.withColumn("block", block_of(F.col("cid")))
          .withColumn("grp", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1)))))
 
-    fn = _block_top_k(int(k), cosine, round_digits, exclude_self)
+    fn = _block_top_k(int(k), cosine, round_digits, exclude_self, scored)
     best = (q.groupBy("block", "grp").cogroup(c.groupBy("block", "grp"))
             .applyInPandas(fn, RESULT_SCHEMA))
     if n_blocks == 1:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelflow.functions.urls import fetch_key
 from reelflow.operators import crawl as C
 from reelflow.operators import links as L
+from reelflow.operators import refetches
 from reelflow.session import job_dir
 from reelflow.sources import versions
 from reelflow.sources.tables import read_table
@@ -69,13 +70,12 @@ def crawl_rejected_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fetch_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each seed's stored HTML body or an error value."""
-    return C.fetch_pages(C.validate_seeds(_seeds(spark, base_dir)),
-                         C.latest_pages(_pages(spark, base_dir)))
+    return C.fetch_pages(C.validate_seeds(_seeds(spark, base_dir)), _pages(spark, base_dir))
 
 
 def extract_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """The href of every anchor of every stored HTML page, in order."""
-    return L.extract_links(C.html_pages(C.latest_pages(_pages(spark, base_dir))))
+    return C.latest_anchors(_pages(spark, base_dir))
 
 
 def resolve_links(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -195,6 +195,21 @@ def site_report_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return versions.materialise(spark, f"{out}/report", C.site_report(store.latest, store.resolved, dead))
 
 
+def moved_links_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every stored link that leads to a moved page, with the address where that
+    page is now; ``<out>/moved`` holds the same for every redirected URL."""
+    out = out_dir or job_dir(spark, "moved_links")
+    pages = _pages(spark, base_dir)
+    moved = refetches.moved_urls(pages, read_table(spark, base_dir, "page_redirects"), out)
+    return refetches.moved_links(C.latest_links(pages), moved)
+
+
+def page_changes_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What changed each time a page was fetched again; every link that came or
+    went is written with both page ids to ``<out>/changed_links``."""
+    return refetches.page_changes(_pages(spark, base_dir), out_dir or job_dir(spark, "page_changes"))
+
+
 def page_rank(spark: SparkSession, base_dir: str, out_dir: str | None = None, d: float = 0.85) -> DataFrame:
     """Importance of every stored page in the link graph."""
     out = out_dir or job_dir(spark, "page_rank")
@@ -239,4 +254,4 @@ def crawl_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
 def extract_links_tree_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links of every stored HTML page after repairing badly nested and
     unclosed tags, with each anchor's depth and parent element."""
-    return L.extract_links_tree(C.html_pages(C.latest_pages(_pages(spark, base_dir))))
+    return C.latest_anchors(_pages(spark, base_dir), L.extract_links_tree)

@@ -4,9 +4,10 @@
 
 The store holds one current row per (user, movie) with the column ``origin``
 ('base' or 'incoming'). Incoming rows arrive in weekly batches; the job merges
-every batch after the last one recorded, writes the new store as a version,
-quarantines invalid incoming rows and records the last merged batch, so a
-rerun resumes after it and merging the same rows twice changes nothing.
+every batch after the last one recorded, quarantines invalid incoming rows and
+records the last merged batch, so a rerun resumes after it and merging the same
+rows twice changes nothing. The store lies in buckets of users
+(``sources.buckets``): a merge rewrites only those that received rows.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 
 from reelflow.operators import cleaning
 from reelflow.session import job_dir
-from reelflow.sources import csv_io, versions
+from reelflow.sources import buckets, csv_io, versions
 from reelflow.sources.tables import read_table, table_path, write_table
 
 STORE_COLS = ["user_id", "movie_id", "rating", "rated_at", "ingested_at", "origin"]
+STORE_SCHEMA = ("user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz, "
+                "ingested_at timestamp_ntz, origin string")
 OUTPUT_COLS = ["user_id", "movie_id", "rating", "rated_at", "origin"]
 
 
@@ -48,12 +51,17 @@ def base_store(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return cleaning.clean_ratings(ratings, movies).withColumn("origin", F.lit("base"))
 
 
-def merge_incoming(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+#: Ratings in a bucket of the store, about, when it is first written.
+BUCKET_ROWS = 1_000_000
+
+
+def merge_incoming(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                   bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Bring the store up to date with every incoming batch not yet merged.
 
-    Layout under ``out_dir``: ``store`` and ``quarantine`` are versioned
-    tables (see ``sources.versions``) whose version is the last merged
-    batch_no; version 0 of the store is the base log.
+    Layout under ``out_dir``: ``store`` (buckets of users) and ``quarantine``
+    are versioned tables (see ``sources.versions``) whose version is the last
+    merged batch_no; version 0 of the store is the base log.
     Returns the current store with the merge columns.
     """
     out = out_dir or job_dir(spark, "add_user_ratings")
@@ -63,20 +71,18 @@ def merge_incoming(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
     last = versions.last_version(spark, root)
     if last is None:
-        store = versions.commit_version(spark, root, 0,
-                                        base_store(read_table(spark, base_dir, "ratings"), movies))
+        ratings = read_table(spark, base_dir, "ratings")
+        buckets.write(spark, root, 0, base_store(ratings, movies).select(*STORE_COLS), "user_id",
+                      n_buckets=8 + ratings.count() // bucket_rows)
         last = 0
-    else:
-        store = versions.read_version(spark, root, last)
 
     pending = incoming.where(F.col("batch_no") > last)
     top = pending.agg(F.max("batch_no")).first()[0]
     if top is not None:
         bad = cleaning.annotate_ratings(pending, movies).where(F.col("reason").isNotNull())
         versions.commit_version(spark, f"{out}/quarantine", top, bad)
-        store = versions.commit_version(spark, root, top,
-                                        upsert(store, current_incoming(pending, movies)))
-    return store.select(*OUTPUT_COLS)
+        buckets.merge(spark, root, top, current_incoming(pending, movies).select(*STORE_COLS), "user_id", upsert)
+    return buckets.read(spark, root, STORE_SCHEMA).select(*OUTPUT_COLS)
 
 
 def import_csv(spark: SparkSession, ratings_csv: str, movies_csv: str, out_dir: str) -> DataFrame:

@@ -299,6 +299,31 @@ def recommend_new_users(spark: SparkSession, base_dir: str, out_dir: str | None
     return versions.read_version(spark, f"{out}/recommendations", 0)
 
 
+def update_user_factors(spark: SparkSession, base_dir: str, item_factors: DataFrame, user_factors: DataFrame | None = None,
+                        out_dir: str | None = None, reg: float = model.ALS_REG) -> DataFrame:
+    """Bring the factors of users with newly delivered ratings up to date without a new fit.
+
+    ``item_factors`` are those of a saved model and stay as they are. Returns
+    one row per updated user: ``id, is_new, n_ratings, features``. Where the
+    model's ``user_factors`` are given, ``<out>/users`` is written as the table to
+    serve from: theirs, with the updated users' replaced.
+    """
+    out = out_dir or job_dir(spark, "update_user_factors")
+    movies, base = read_table(spark, base_dir, "movies"), read_table(spark, base_dir, "ratings")
+    merged = versions.materialise(spark, f"{out}/merged", cleaning.merge_ratings(
+        base, read_table(spark, base_dir, "incoming_ratings"), movies))
+    changed = merged.where(F.col("origin") == "incoming").select("user_id").distinct()
+    known = cleaning.valid_ratings(base, movies).select(F.col("user_id").alias("id"), F.lit(False).alias("is_new")).distinct()
+    fitted = model.fit_users(merged.join(changed, "user_id", "left_semi"), item_factors, reg)
+    updated = versions.materialise(spark, f"{out}/updated", fitted.join(known, "id", "left").select(
+        "id", F.coalesce("is_new", F.lit(True)).alias("is_new"), "n_ratings", "features"))
+    if user_factors is not None:
+        as_stored = F.col("features").cast(user_factors.schema["features"].dataType).alias("features")
+        versions.materialise(spark, f"{out}/users", user_factors.select("id", "features").join(updated, "id", "left_anti")
+                             .unionByName(updated.select("id", as_stored)))
+    return updated
+
+
 def publish_recommendation_lists(spark: SparkSession, user_factors: DataFrame,
                                  item_factors: DataFrame, out_dir: str, k: int = 10,
                                  n_slices: int = 4) -> DataFrame:

@@ -39,6 +39,14 @@ WEB_PAGES = T.StructType([
     T.StructField("html", T.StringType()),
 ])
 
+PAGE_REDIRECTS = T.StructType([
+    T.StructField("redirect_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("location", T.StringType()),
+])
+
 CRAWL_SEEDS = T.StructType([
     T.StructField("seed_id", T.LongType()),
     T.StructField("crawl_id", T.LongType()),
@@ -60,6 +68,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "ratings": RATINGS,
     "incoming_ratings": INCOMING_RATINGS,
     "web_pages": WEB_PAGES,
+    "page_redirects": PAGE_REDIRECTS,
     "crawl_seeds": CRAWL_SEEDS,
     "rec_requests": REC_REQUESTS,
 }
