@@ -270,6 +270,28 @@ def test_quality_scores_tell_symbols_from_prose(spark, empty):
     assert preference.score_documents(docs, nothing).where("predicted = 1").count() == 240
 
 
+def test_quality_scores_tell_texts_apart_by_their_words_alone(spark):
+    # Made-up words of one length, so that no count of letters, words or symbols differs.
+    rng = random.Random(12)
+    letters = "abcdefghijklmnop"
+    vocabulary = ["".join(rng.choice(letters) for _ in range(5)) for _ in range(120)]
+    texts = [(i, " ".join(rng.choice(vocabulary[60 * (i % 2):][:60]) for _ in range(60))) for i in range(600)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+    scored = preference.score_documents(docs, preference.fit_quality(docs, labels)).collect()
+    assert sum(r.predicted != r.doc_id % 2 for r in scored if r.doc_id >= 400) <= 6
+
+
+def test_quality_filter_keeps_columns_and_scores_odd_texts(spark):
+    odd = [(1, None), (2, ""), (3, "word " * 200_000), (3, "word " * 200_000), (None, "one two three")]
+    docs = spark.createDataFrame([(*r, 9) for r in odd], "doc_id long, text string, score int")
+    model = preference.QualityModel([1.0] * (preference.STYLE + preference.WORD_BUCKETS), 1.0)
+    scored = preference.score_documents(docs, model).collect()
+    assert len(scored) == 5 and all(0 <= r.score <= 1 for r in scored)
+    kept = preference.keep_good(docs, model)
+    assert kept.columns == docs.columns and kept.count() == sum(r.predicted for r in scored)
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = lambda d: datetime(2024, 1, 1 + d)
     head = lambda tag, **more: {"etag": tag, **more}
