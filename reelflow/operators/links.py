@@ -5,7 +5,8 @@ Extraction tokenises HTML with Python's ``html.parser`` inside
 ``mapInPandas`` (Arrow batches, one pass per page): tag and attribute names
 ignore case, values may be quoted either way or unquoted, character
 references are decoded, and comments, scripts and styles hold no tags.
-Resolution is an Arrow-batched pandas UDF over the link rows. Collection is a
+Links that need no rewriting are resolved by column expressions, the others by
+an Arrow-batched pandas UDF over the link rows. Collection is a
 plain group-by on page id with ordered lists, bounded by the links of a page.
 """
 
@@ -95,23 +96,34 @@ def extract_links(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", "html").mapInPandas(_extract, LINK_SCHEMA)
 
 
+#: Links that resolving leaves as they are, or only puts behind the page's site:
+#: visible ASCII, scheme and host in lower case, and no dot segments (checked apart).
+PLAIN_SITE = r"^https?://[a-z0-9.\-]+(:[0-9]+)?(?=/|$)"
+PLAIN_URL = r"^https?://[a-z0-9.\-]+(:[0-9]+)?(/[!-~]*)?\z"
+PLAIN_PATH = r"^/([!-.0-~][!-~]*)?\z"
+
 RESOLVED_TYPE = T.StructType([T.StructField("dst_url", T.StringType()),
                               T.StructField("error", T.StringType())])
 
 
 @F.pandas_udf(RESOLVED_TYPE)
 def _resolve_udf(base: pd.Series, href: pd.Series) -> pd.DataFrame:
-    out = [resolve_link(b, h) for b, h in zip(base, href)]
+    out = [(None, None) if h is None else resolve_link(b, h) for b, h in zip(base, href)]
     return pd.DataFrame({"dst_url": [d for d, _ in out], "error": [e for _, e in out]})
 
 
 def resolve_links(links: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Resolve each href against its page URL: ``page_id, pos, href, dst_url, error``
     and the columns ``keep``; ``dst_url`` is null exactly when ``error`` is set."""
-    r = _resolve_udf(F.col("src_url"), F.col("href"))
-    return (links.withColumn("_r", r)
-            .select("page_id", "pos", "href", F.col("_r.dst_url").alias("dst_url"),
-                    F.col("_r.error").alias("error"), *keep))
+    base, href = F.col("src_url"), F.col("href")
+    missing = base.isNull() | href.isNull()
+    site = F.regexp_extract(base, PLAIN_SITE, 0)
+    plain = ~missing & ~href.contains("/.") & (href.rlike(PLAIN_URL) | ((site != "") & href.rlike(PLAIN_PATH)))
+    plain_url = F.when(plain, F.when(href.startswith("/"), F.concat(site, href)).otherwise(href))
+    return (links.withColumn("_plain", plain_url)
+            .withColumn("_r", _resolve_udf(base, F.when(~missing & F.col("_plain").isNull(), href)))
+            .select("page_id", "pos", "href", F.coalesce("_plain", "_r.dst_url").alias("dst_url"),
+                    F.when(missing, "bad_scheme").otherwise(F.col("_r.error")).alias("error"), *keep))
 
 
 def _ordered(resolved: DataFrame, key: str) -> DataFrame:

@@ -7,6 +7,10 @@ is scored against the same saved factor tables.
 
 from __future__ import annotations
 
+from itertools import product
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,13 +115,16 @@ def als_offline_job(spark: SparkSession, base_dir: str, user_id: int | None = No
 
 TUNE_RANKS = (10, 20)
 TUNE_REGS = (0.05, 0.1, 0.3)
+TUNE_FITS = 3     # models fitted at the same time
 
 
 def als_tune(spark: SparkSession, base_dir: str, ranks=TUNE_RANKS, regs=TUNE_REGS,
-             out_dir: str | None = None) -> DataFrame:
+             out_dir: str | None = None, fits_at_once: int = TUNE_FITS) -> DataFrame:
     """Grid search of rank and regularisation on a validation slice of the
     training part (buckets 6000..7499); the test part is read only to score
-    the chosen setting after refitting it on the whole training part."""
+    the chosen setting after refitting it on the whole training part. Up to
+    ``fits_at_once`` settings are fitted side by side, so that a small fit's
+    idle cores serve the others."""
     out = out_dir or job_dir(spark, "als_tune")
     current = model.with_bucket(current_ratings(spark, base_dir))
     versions.materialise(spark, f"{out}/bucketed", current)
@@ -127,13 +134,15 @@ def als_tune(spark: SparkSession, base_dir: str, ranks=TUNE_RANKS, regs=TUNE_REG
     val_part = train.where(F.col("bucket") >= model.VALIDATION_FROM)
     full_triples = _model_triples(train, out)
     fit_triples, _ = cleaning.rating_triples(fit_part)
-    results = []
-    for rank in ranks:
-        for reg in regs:
-            fitted = model.fit_als(fit_triples, rank=rank, reg=reg)
-            users, items = model.factor_tables(fitted)
-            val = model.rmse(val_part, users, items).first()["rmse"]
-            results.append((int(rank), float(reg), float(val) if val is not None else None))
+
+    def validated(setting: tuple[int, float]) -> tuple[int, float, float | None]:
+        rank, reg = setting
+        users, items = model.factor_tables(model.fit_als(fit_triples, rank=rank, reg=reg))
+        error = model.rmse(val_part, users, items).first()["rmse"]
+        return int(rank), float(reg), None if error is None else float(error)
+
+    with ThreadPool(fits_at_once) as threads:
+        results = threads.map(inheritable_thread_target(spark)(validated), list(product(ranks, regs)))
     scored = [r for r in results if r[2] is not None]
     best = min(scored, key=lambda r: (r[2], r[0], r[1])) if scored else None
     test_rmse = None

@@ -72,7 +72,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs keep level checkpoints, saved models and published tables below it,
     so it must be a folder every executor can reach (HDFS, S3, a shared mount).
-    Where the setting is missing, a folder on the default file system serves.
+    Where the setting is missing, a folder on the default file system serves,
+    unless that is each machine's own disk.
     """
     distribute_package(spark)
     root = spark.sparkContext.getCheckpointDir()
@@ -82,6 +83,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir() or root
     if not root:
+        sc = spark.sparkContext
+        default = sc._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+        if default.startswith("file:") and not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         # Without a scheme Spark takes the path on its default file system.
         spark.sparkContext.setCheckpointDir(DEFAULT_CHECKPOINT_DIR)
         root = spark.sparkContext.getCheckpointDir()

@@ -163,3 +163,20 @@ def test_uncapped_frontier_keeps_every_first_occurrence(spark):
     got = sorted((r.crawl_id, r.ord, r.k1, r.url)
                  for r in C.frontier_distinct(C.seed_frontier(seeds), None).collect())
     assert got == [(1, i, i, f"http://s.example/{i}") for i in range(7)] + [(2, 0, 0, "http://t.example/")]
+
+
+def test_links_resolved_by_expressions_equal_the_full_rules(spark):
+    from itertools import product
+
+    from reelflow.functions.urls import resolve_link
+    from reelflow.operators.links import resolve_links
+
+    bases = ["http://a.example/x/y", "https://b.example:80", "http://B.example/x", "http://a.example?q", "ftp://c.example/", None,
+             "http://a.example:x/y", "http://u@a.example/z"]
+    hrefs = ["/p", "/", "//d.example/p", "/a/./b", "/a/../b", "/.hidden", "/a?b=/./c#d", " /p ", "/p q", "/é", "/p\n", "", None, "p", "?q", "#f",
+             "http://e.example", "http://e.example/a//b", "HTTP://e.example/", "http://E.example/", "http://e.example:8x/", "http://e.example:/p",
+             "http://e.example/../x", "http://-.example/%zz", "mailto:a@b", "javascript:void(0)", "http:///p", "/:80", "https://e.example?x", None]
+    rows = [(i, b, i, h) for i, (b, h) in enumerate(product(bases, hrefs))]
+    got = resolve_links(spark.createDataFrame(rows, "page_id long, src_url string, pos int, href string")).collect()
+    assert {r.page_id: (r.dst_url, r.error) for r in got} == {i: resolve_link(b, h) for i, b, _, h in rows}
+    assert all(r.href == rows[r.page_id][3] for r in got)
