@@ -15,16 +15,18 @@ import argparse
 import inspect
 import sys
 
-from reelflow.plans import crawling, exploration, ingest, recommender
+from reelflow.plans import crawling, exploration, history, ingest, recommender
 
 
 def _jobs() -> dict:
     jobs = {}
-    for module in (exploration, recommender, crawling):
+    for module in (exploration, history, recommender, crawling):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
+            signature = inspect.signature(fn).parameters
+            params = list(signature)
             if fn.__module__ == module.__name__ and params[:2] == ["spark", "base_dir"] \
-                    and not name.startswith("_"):
+                    and not name.startswith("_") \
+                    and all(signature[p].default is not inspect.Parameter.empty for p in params[2:]):
                 jobs[name] = fn
     return jobs
 
