@@ -26,7 +26,7 @@ def _jobs() -> dict:
             params = list(signature)
             if fn.__module__ == module.__name__ and params[:2] == ["spark", "base_dir"] \
                     and not name.startswith("_") \
-                    and all(signature[p].default is not inspect.Parameter.empty for p in params[2:]):
+                    and not any(p.default is p.empty and p.kind is not p.VAR_KEYWORD for p in list(signature.values())[2:]):
                 jobs[name] = fn
     return jobs
 
