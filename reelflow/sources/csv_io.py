@@ -12,6 +12,10 @@ quotes doubled), header ``movieId,title,genres``, empty genres as null.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,20 +105,90 @@ def read_ratings_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     return rows, bad
 
 
+def joined_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Put the lines of each split together to records.
+
+    ``part`` is 1 for a whole record, 0 for lines that end one begun in an
+    earlier split and 2 for lines whose record the split doesn't end. ``header``
+    marks the first record of a file.
+    """
+    split, inside, held, part, header = None, 0, [], 1, False
+
+    def row(text: list[str], part: int) -> pd.DataFrame:
+        return pd.DataFrame({"file": split[0], "block": split[1], "part": part, "header": header, "record": ["\n".join(text)]})
+
+    for batch in batches:
+        for key, lines in batch.groupby(["file", "block"], sort=False):
+            if key != split:
+                if held:
+                    yield row(held, 2 if part else 0)
+                split, inside, held = key, int(lines["inside"].iloc[0]), []
+                part, header = 1 - inside, key[1] == 0
+            text = lines["value"].to_numpy()
+            after = (inside + lines["odd"].to_numpy().cumsum()) % 2
+            ends = np.flatnonzero(after == 0)
+            inside = int(after[-1])
+            if not len(ends):
+                held.extend(text)
+                continue
+            # The first end also closes what is held; records of one line need no joining.
+            yield row([*held, *text[:ends[0] + 1]], part)
+            header = False
+            begins = ends[:-1] + 1
+            records = text[begins]
+            for i in np.flatnonzero(ends[1:] > begins):
+                records[i] = "\n".join(text[begins[i]:ends[i + 1] + 1])
+            if len(records):
+                yield pd.DataFrame({"file": key[0], "block": key[1], "part": 1, "header": False, "record": records})
+            held, part = list(text[ends[-1] + 1:]), 1
+    if held:
+        yield row(held, 2 if part else 0)
+
+
+def record_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files as text, without their headers: ``file, record``.
+
+    A quoted field may hold line breaks, and any number of tasks may read one
+    file. A first pass counts the quotes of each split, which tells whether the
+    next one begins inside a quoted field. Each split then puts its own records
+    together; only the pieces of records that cross a border are shuffled.
+    Records end with a line feed, with or without a carriage return. A quote
+    between two other characters of a field is text, neither opens nor closes it.
+    """
+    quotes = F.when(F.contains("value", F.lit('"')), F.length(F.regexp_replace("value", r'[^"]|(?<=[^",])"(?=[^",\r])', "")))
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.coalesce(quotes % 2, F.lit(0)).alias("odd"))
+    before = Window.partitionBy("file").orderBy("block")
+    splits = (lines.groupBy("file", "block").agg((F.sum("odd") % 2).alias("turns"))
+              .select("file", "block", (F.sum("turns").over(before) % 2).alias("open"),
+                      ((F.sum("turns").over(before) - F.col("turns")) % 2).alias("inside")))
+    placed = lines.join(F.broadcast(splits), ["file", "block"])  # one row per split
+    kind = "file string, block long, part int, header boolean, record string"
+    whole = placed.drop("open").mapInPandas(joined_lines, kind).where("part = 1")
+    pieces = placed.where("open = 1 OR inside = 1").drop("open").mapInPandas(joined_lines, kind).where("part <> 1")
+    place = Window.partitionBy("file").orderBy("block", "part")
+    crossing = (pieces.withColumn("at", F.sum((F.col("part") == 2).cast("int")).over(place))
+                .groupBy("file", "at").agg(F.max("header").alias("header"),
+                                           F.array_sort(F.collect_list(F.struct("block", "part", "record"))).alias("pieces"))
+                .select("file", "header", F.array_join("pieces.record", "\n").alias("record")))
+    return whole.select("file", "header", "record").unionByName(crossing).where("NOT header").drop("header")
+
+
 def read_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every record of the CSV files at ``path`` as ``schema``, with ``rejected``
     and ``path``: the text of a record that doesn't fit, else null, and its file.
 
     A record fits if it has one field per column and every field is empty (null)
-    or a value of its column's type. A quoted field may hold line breaks, so one
-    task reads a whole file; exports in many files are read in parallel.
+    or a value of its column's type. Empty lines are no records.
     """
-    columns = T.StructType([*schema.fields, T.StructField("rejected", T.StringType())])
-    return (spark.read.schema(columns).option("columnNameOfCorruptRecord", "rejected").option("mode", "PERMISSIVE")
-            .option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
-            .option("nullValue", "").option("emptyValue", "")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path).select("*", F.col("_metadata.file_path").alias("path")))
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema) + ", rejected string"
+    fields = F.from_csv("record", columns, {
+        "columnNameOfCorruptRecord": "rejected", "mode": "PERMISSIVE", "quote": '"', "escape": '"', "multiLine": "true",
+        "nullValue": "", "emptyValue": "", "maxCharsPerColumn": "-1",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+    return (record_texts(spark, path).withColumn("record", F.rtrim("record", F.lit("\r"))).where("record <> ''")
+            .select(fields.alias("fields"), F.col("file").alias("path")).select("fields.*", "path"))
 
 
 def write_ratings_csv(ratings: DataFrame, path: str) -> None:

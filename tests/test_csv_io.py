@@ -1,3 +1,6 @@
+import csv
+import random
+
 import pytest
 
 from reelflow.plans import ingest
@@ -87,6 +90,36 @@ def test_import_keeps_records_that_do_not_fit_apart(spark, tmp_path):
     assert texts == {'"a\nb",2,3,1', "1,2,3.0,99999999999999999", "1,2"}
 
 
+@pytest.mark.parametrize("split_bytes", [64, 700, 1 << 20])
+def test_records_are_whole_however_a_file_is_split(spark, tmp_path, split_bytes):
+    # made-up catalogs: fields with quotes, commas, line breaks, and one longer than several splits
+    rng = random.Random(5)
+    want = []
+    for name in ("a", "b"):
+        rows = [(i, "".join(rng.choice(['"', ",", "\n", "\r\n", "é", "x", " "]) for _ in range(rng.randrange(1, 30))), "Drama")
+                for i in range(300)]
+        rows[100] = (100, "long\n" * 200 + "end", "War")
+        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as f:
+            writer = csv.writer(f, lineterminator="\r\n" if name == "b" else "\n")
+            writer.writerows([["movieId", "title\nof the film", "genres"], *rows])
+        want += [(*row, None) for row in rows]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    try:
+        read = csv_io.read_records(spark, str(tmp_path), csv_io.MOVIES_CSV_SCHEMA).drop("path")
+        got = [tuple(r) for r in read.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_a_quote_inside_a_plain_field_leaves_later_records_alone(spark, tmp_path):
+    # made-up catalog with a stray quote
+    (tmp_path / "m.csv").write_text('movieId,title,genres\n1,7" single,Drama\n\n2,b,War\n', encoding="utf-8")
+    read = csv_io.read_records(spark, str(tmp_path / "m.csv"), csv_io.MOVIES_CSV_SCHEMA)
+    assert sorted(r.title for r in read.collect()) == ['7" single', "b"]
+
+
 def test_seconds_that_no_timestamp_holds_are_quarantined(spark, tmp_path):
     # made-up line for the test
     (tmp_path / "r.csv").write_text("1,2,3.0,99999999999999999\n1,2,3.0,0\n", encoding="utf-8")
