@@ -43,11 +43,13 @@ def committed_paths(spark: SparkSession, root: str) -> dict[int, str]:
     return {int(r["version"]): r["path"] for r in latest.collect()}
 
 
-def last_version(spark: SparkSession, root: str) -> int | None:
-    """Number of the last committed version under ``root``, or None."""
+def last_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """Number of the last committed version under ``root`` (earlier than ``before``), or None."""
     commits = _commits(spark, root)
     if commits is None:
         return None
+    if before is not None:
+        commits = commits.where(F.col("version") < int(before))
     value = commits.agg(F.max("version")).first()[0]
     return None if value is None else int(value)
 

@@ -59,3 +59,20 @@ def test_a_crawl_waits_for_all_its_seeds(spark, tmp_path):
     found = jobs.crawl_results(spark, str(tmp_path / "out"))
     assert found.count() == 2 and found.exceptAll(expected.select(*found.columns).select(
         F.col("crawl_id"), "ord", "level", "url")).count() == 0
+
+
+def test_a_crawl_batch_keeps_only_the_seeds_that_wait(spark, tmp_path):
+    from datetime import datetime
+    schema = "seed_id long, crawl_id long, seed_pos int, url string, max_depth int, requested_at timestamp_ntz"
+    rows = [(i, i, 0, f"http://{i}.example/", 1, datetime(2024, 1, 1 + i)) for i in range(4)]
+    late = (9, 0, 1, "http://late.example/", 1, datetime(2024, 2, 1))
+    for row in [*rows, late]:
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    edges = C.strict_edges(spark.createDataFrame([], "fetch_key string, links array<string>, error string"))
+    out = str(tmp_path / "out")
+    jobs.crawl_arrivals(jobs.source_stream(spark, str(tmp_path / "in"), "crawl_seeds"), edges, out).awaitTermination()
+    waiting = jobs.read_log(spark, f"{out}/waiting", schema).groupBy("epoch").count().collect()
+    assert {r["count"] for r in waiting} == {1}
+    jobs.finish_crawls(spark, edges, out)
+    assert sorted((r.crawl_id, r.url) for r in jobs.crawl_results(spark, out).collect()) == [(r[1], r[3]) for r in rows]
+    assert [r.seed_id for r in jobs.read_log(spark, f"{out}/late_seeds", schema).collect()] == [9]
