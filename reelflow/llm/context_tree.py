@@ -9,6 +9,7 @@ The model grows with the corpus and is never sent whole. The documents are
 dealt into buckets; a bucket gathers the byte strings and words that occur in
 it, with their training counts. Slices of these, by hash, add up the counts of
 all buckets, and each bucket gets back the values of its own strings only.
+Beyond ``SLICES`` buckets, each slice is worked on in blocks of that many.
 """
 
 from __future__ import annotations
@@ -32,8 +33,12 @@ DEPTH = 5
 BUCKET_BYTES = 32_000_000
 CHUNK_BYTES = 4_000_000
 
-#: Contexts are divided among tasks by their last bytes.
-SHARED_BYTES = 2
+#: Slices at most, and so pieces that a bucket is cut into.
+SLICES = 1024
+
+#: Contexts are divided among tasks by their last bytes, about so many strings to a group.
+SHARED_BYTES = 3
+GROUP_STRINGS = 250_000
 
 END = b"\xff"  # ends a text; never part of UTF-8
 
@@ -97,8 +102,9 @@ def subtree(keys: np.ndarray, counts: np.ndarray, depth: int, top: int):
     return codes, zeros, ones, level, at, prediction, seen, one
 
 
-def top_mixture(codes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, log_weighted: np.ndarray) -> pd.DataFrame:
-    """For each node of depth 1 its prediction as ``a`` + ``b`` times the one below, and ``c`` where nothing is known below."""
+def top_mixture(codes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, log_weighted: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The nodes just above those of depth ``SHARED_BYTES``, in order, each with its prediction
+    as ``a`` + ``b`` times the one below, and ``c`` where nothing is known below."""
     levels, places = [], []
     for d in range(SHARED_BYTES - 1, -1, -1):
         codes, up = parents(codes, d)
@@ -106,11 +112,17 @@ def top_mixture(codes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, log_weig
         levels.append(Level(zeros, ones, np.bincount(up, log_weighted, len(codes))))
         log_weighted = levels[-1].log_weighted
         places.append((codes, up))
-    near, root, to_root = levels[0], levels[1], places[1][1]
-    at = np.arange(len(near.seen))
-    through = lambda below, seen: root.mix(to_root, near.mix(at, np.full(len(at), below), np.full(len(at), seen)), near.seen)
+
+    def through(below: float, known: bool) -> np.ndarray:
+        at = np.arange(len(places[0][0]))
+        prediction, seen = np.full(len(at), below), np.full(len(at), known)
+        for level, (_, up) in zip(levels, [(None, at), *places[1:]]):
+            at = up[at]
+            prediction, seen = level.mix(at, prediction, seen), level.seen[at]
+        return prediction
+
     a = through(0.0, True)
-    return pd.DataFrame({"code": places[0][0].astype(np.int64), "a": a, "b": through(1.0, True) - a, "c": through(0.0, False)})
+    return places[0][0], a, through(1.0, True) - a, through(0.0, False)
 
 
 def byte_strings(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,7 +173,8 @@ def word_key(word: bytes) -> int:
     return xxh64_intdigest(word)
 
 
-def score_texts(docs: DataFrame, trains: str = "trains", depth: int = DEPTH, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, trains: str = "trains", depth: int = DEPTH, bucket_bytes: int = BUCKET_BYTES,
+                slices: int = SLICES, group_strings: int = GROUP_STRINGS) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text and the boolean column ``trains``) with its score.
 
     The model learns from rows where ``trains`` is true and scores all of them:
@@ -175,6 +188,8 @@ def score_texts(docs: DataFrame, trains: str = "trains", depth: int = DEPTH, buc
     text = F.coalesce("text", F.lit(""))
     total = docs.agg(F.sum(F.octet_length(text) + 1)).first()[0] or 0
     buckets = max(1, -(-total // bucket_bytes))
+    slices = min(buckets, slices)
+    blocks = -(-buckets // slices)
     dealt = docs.select("doc_id", text.alias("text"), F.coalesce(F.col(trains), F.lit(False)).alias("trains"),
                         F.pmod(F.xxhash64("doc_id", "text", F.lit(3)), F.lit(buckets)).cast("int").alias("bucket"))
 
@@ -197,53 +212,62 @@ def score_texts(docs: DataFrame, trains: str = "trains", depth: int = DEPTH, buc
         rows = []
         for kind, (found, n) in enumerate((summed(keys, counts), summed(
                 [np.fromiter(map(word_key, words), np.uint64, len(words))], [np.fromiter(words.values(), np.int64, len(words))]))):
-            part = slice_of(found, buckets)
+            part = slice_of(found, slices)
             order = np.argsort(part, kind="stable")
-            edges = np.searchsorted(part[order], np.arange(buckets + 1, dtype=np.uint64))
+            edges = np.searchsorted(part[order], np.arange(slices + 1, dtype=np.uint64))
             for i in np.flatnonzero(np.diff(edges)):
                 own = order[edges[i]:edges[i + 1]]
                 rows.append((int(frame["bucket"].iloc[0]), kind, int(i), found[own].tobytes(), n[own].tobytes()))
         return pd.DataFrame(rows, columns=["bucket", "kind", "slice", "keys", "counts"])
 
     asked = written(dealt.groupBy("bucket").applyInPandas(
-        gather, "bucket int, kind int, slice int, keys binary, counts binary"), "context-tree")
+        gather, "bucket int, kind int, slice int, keys binary, counts binary")
+                    .withColumn("block", F.col("bucket") % blocks), "context-tree")
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
         found, n = summed([np.frombuffer(k, np.uint64) for k in frame["keys"]], [np.frombuffer(c, np.int64) for c in frame["counts"]])
         return pd.DataFrame({"kind": frame["kind"].iloc[0], "slice": frame["slice"].iloc[0], "key": found.view(np.int64), "n": n})
 
-    known = written(asked.groupBy("kind", "slice").applyInPandas(add, "kind int, slice int, key long, n long"), "context-tree")
-    tokens = known.where("kind = 1 AND n > 0").agg(F.sum("n"), F.count("n")).first()
-    n_tokens, n_words = tokens[0] or 0, tokens[1]
+    added = asked.groupBy("kind", "slice", "block").applyInPandas(add, "kind int, slice int, key long, n long")
+    known = written(added if blocks == 1 else added.groupBy("kind", "slice", "key").agg(F.sum("n").alias("n")), "context-tree")
+    sizes = {r.kind: r for r in known.groupBy("kind").agg(
+        F.count("n").alias("n"), F.count_if(F.col("n") > 0).alias("known"), F.sum("n").alias("tokens")).collect()}
+    n_tokens, n_words = (sizes[1].tokens, sizes[1].known) if 1 in sizes else (0, 0)
 
+    groups = -(-sizes[0].n // group_strings) if 0 in sizes else 1
     shared = (1 << 8 * SHARED_BYTES) - 1
-    strings = known.where("kind = 0").withColumn("context", F.shiftright("key", 8).bitwiseAND(F.lit(shared)))
+    strings = known.where("kind = 0").withColumn(
+        "group", F.pmod(F.xxhash64(F.shiftright("key", 8).bitwiseAND(F.lit(shared))), F.lit(groups)))
 
     def tops(frame: pd.DataFrame) -> pd.DataFrame:
         codes, zeros, ones, level, *_ = subtree(frame["key"].to_numpy().view(np.uint64), frame["n"].to_numpy(), depth, SHARED_BYTES)
         return pd.DataFrame({"code": codes.astype(np.int64), "zeros": zeros, "ones": ones, "log_weighted": level.log_weighted})
 
     def mixture(frame: pd.DataFrame) -> pd.DataFrame:
-        return top_mixture(frame["code"].to_numpy().astype(np.uint64), *(frame[c].to_numpy() for c in ("zeros", "ones", "log_weighted")))
-
-    # One row for each last byte and node within a byte: 65,280 at most.
-    top = (strings.groupBy("context").applyInPandas(tops, "code long, zeros double, ones double, log_weighted double")
-           .groupBy(F.col("code").bitwiseAND(F.lit(255)).alias("node")).applyInPandas(mixture, "code long, a double, b double, c double"))
-    table = np.zeros((3, 1 << 16))
-    for r in top.collect():
-        table[:, r.code] = r.a, r.b, r.c
-    upper = docs.sparkSession.sparkContext.broadcast(table)
+        found = top_mixture(frame["code"].to_numpy().astype(np.uint64), *(frame[c].to_numpy() for c in ("zeros", "ones", "log_weighted")))
+        return pd.DataFrame([[x.tobytes() for x in found]], columns=["code", "a", "b", "c"])
+
+    # One entry for each node after two bytes: under 2^24 whatever the corpus, some 100,000 in plain text.
+    top = (strings.groupBy("group").applyInPandas(tops, "code long, zeros double, ones double, log_weighted double")
+           .groupBy(F.col("code").bitwiseAND(F.lit(255)).alias("node"))
+           .applyInPandas(mixture, "code binary, a binary, b binary, c binary")).collect()
+    nodes = np.frombuffer(b"".join(r.code for r in top), np.uint64)
+    order = np.argsort(nodes)
+    upper = docs.sparkSession.sparkContext.broadcast(
+        (nodes[order], *(np.frombuffer(b"".join(r[i] for r in top), float)[order] for i in (1, 2, 3))))
 
     def predict(frame: pd.DataFrame) -> pd.DataFrame:
         """Log10 probability of the last byte of each string after the others."""
         codes, _, _, _, at, below, seen, one = subtree(
             frame["key"].to_numpy().view(np.uint64), frame["n"].to_numpy(), depth, SHARED_BYTES)
-        a, b, c = upper.value[:, (codes & np.uint64(0xFFFF)).astype(np.int64)]
+        nodes, *mixed = upper.value
+        place = np.searchsorted(nodes, codes & np.uint64((1 << 8 * SHARED_BYTES) - 1))
+        a, b, c = (x[place] for x in mixed)
         p = np.where(seen, a[at] + b[at] * below, c[at])
         value = np.log10(np.where(one, p, 1 - p)).reshape(-1, 8).sum(1)
         return pd.DataFrame({"kind": 0, "slice": frame["slice"], "key": frame["key"], "value": value})
 
-    values = written(strings.groupBy("context").applyInPandas(predict, "kind int, slice int, key long, value double")
+    values = written(strings.groupBy("group").applyInPandas(predict, "kind int, slice int, key long, value double")
                      .unionByName(known.where("kind = 1").select("kind", "slice", "key", F.col("n").cast("double").alias("value"))),
                      "context-tree")
 
@@ -254,7 +278,8 @@ def score_texts(docs: DataFrame, trains: str = "trains", depth: int = DEPTH, buc
         found = [value[np.searchsorted(keys, np.frombuffer(k, np.uint64))].tobytes() for k in asked["keys"]]
         return pd.DataFrame({"bucket": asked["bucket"], "kind": asked["kind"], "keys": asked["keys"], "values": found})
 
-    answered = (asked.groupBy("kind", "slice").cogroup(values.groupBy("kind", "slice"))
+    each = values.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    answered = (asked.groupBy("kind", "slice", "block").cogroup(each.groupBy("kind", "slice", "block"))
                 .applyInPandas(answer, "bucket int, kind int, keys binary, values binary"))
     smoothed = n_tokens + 0.1 * (n_words + 1)
 
