@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelflow.session import distribute_package
+
 RATINGS_HEADER = "userId,movieId,rating,timestamp"
 
 # Declared layout of a ratings line: (field, pattern of a well-formed value, type).
@@ -150,29 +152,34 @@ def record_texts(spark: SparkSession, path: str) -> DataFrame:
 
     A quoted field may hold line breaks, and any number of tasks may read one
     file. A first pass counts the quotes of each split, which tells whether the
-    next one begins inside a quoted field. Each split then puts its own records
-    together; only the pieces of records that cross a border are shuffled.
+    next one begins inside a quoted field. Where no field of a split holds a line
+    break, its lines are its records. Any other split puts its own records
+    together, and only the pieces of records that cross a border are shuffled.
     Records end with a line feed, with or without a carriage return. A quote
     between two other characters of a field is text, neither opens nor closes it.
     """
+    distribute_package(spark)
     quotes = F.when(F.contains("value", F.lit('"')), F.length(F.regexp_replace("value", r'[^"]|(?<=[^",])"(?=[^",\r])', "")))
     lines = spark.read.option("lineSep", "\n").text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.coalesce(quotes % 2, F.lit(0)).alias("odd"))
     before = Window.partitionBy("file").orderBy("block")
-    splits = (lines.groupBy("file", "block").agg((F.sum("odd") % 2).alias("turns"))
-              .select("file", "block", (F.sum("turns").over(before) % 2).alias("open"),
+    splits = (lines.groupBy("file", "block").agg(F.sum("odd").alias("turns"))
+              .select("file", "block", "turns", (F.sum("turns").over(before) % 2).alias("open"),
                       ((F.sum("turns").over(before) - F.col("turns")) % 2).alias("inside")))
     placed = lines.join(F.broadcast(splits), ["file", "block"])  # one row per split
     kind = "file string, block long, part int, header boolean, record string"
-    whole = placed.drop("open").mapInPandas(joined_lines, kind).where("part = 1")
-    pieces = placed.where("open = 1 OR inside = 1").drop("open").mapInPandas(joined_lines, kind).where("part <> 1")
+    # The first split of a file also holds its header.
+    plain = F.expr("turns = 0 AND inside = 0 AND block > 0")
+    single = placed.where(plain).select("file", F.lit(False).alias("header"), F.col("value").alias("record"))
+    whole = placed.where(~plain).drop("open", "turns").mapInPandas(joined_lines, kind).where("part = 1")
+    pieces = placed.where("open = 1 OR inside = 1").drop("open", "turns").mapInPandas(joined_lines, kind).where("part <> 1")
     place = Window.partitionBy("file").orderBy("block", "part")
     crossing = (pieces.withColumn("at", F.sum((F.col("part") == 2).cast("int")).over(place))
                 .groupBy("file", "at").agg(F.max("header").alias("header"),
                                            F.array_sort(F.collect_list(F.struct("block", "part", "record"))).alias("pieces"))
                 .select("file", "header", F.array_join("pieces.record", "\n").alias("record")))
-    return whole.select("file", "header", "record").unionByName(crossing).where("NOT header").drop("header")
+    return single.unionByName(whole.select("file", "header", "record")).unionByName(crossing).where("NOT header").drop("header")
 
 
 def read_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
