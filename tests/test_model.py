@@ -187,3 +187,7 @@ def test_ids_without_factors_are_not_scored(spark):
     assert [tuple(r) for r in model.predict_ratings(test, users, items).collect()] == [(1, 10, 4.0, 3.0)]
     assert tuple(model.rmse(test, users, items).first()) == (1.0, 1, 3)
     assert {(r.user_id, r.movie_id) for r in recommend.recommend_unseen(users, items, test, 10).collect()} == {(1, 20)}
+
+
+def test_fits_keep_shuffle_files_of_two_iterations_at_most(spark):
+    assert 1 <= model.als_estimator().getCheckpointInterval() <= 2
