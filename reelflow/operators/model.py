@@ -181,8 +181,12 @@ def list_quality(recs: DataFrame, liked: DataFrame, n_titles: int, k: int = 10)
 
     ``coverage`` is the share of ``n_titles`` that any list names. Without
     users all measures but ``n_users`` are null.
+
+    Stored lists repeat each user and the popular titles, so their files are far
+    smaller than their rows. Spark would broadcast them by the size of the files; the
+    merge join keeps them off the driver.
     """
-    hits = recs.join(liked, ["user_id", "movie_id"]).groupBy("user_id").agg(
+    hits = recs.join(liked.hint("merge"), ["user_id", "movie_id"]).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("hits"), F.min("rank").alias("first"))
     users = liked.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_liked")).join(hits, "user_id", "left")
     found = F.coalesce("hits", F.lit(0))

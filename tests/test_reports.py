@@ -1,6 +1,7 @@
 """Reports over the link graph and the quality of recommendations, against plain Python."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from urllib.parse import urlsplit
 
@@ -118,3 +119,14 @@ def test_published_lists_and_ids_that_the_model_cannot_take(spark, sf0001, tmp_p
     assert recommender._model_triples(huge, str(tmp_path / "ids")).count() == 1
     unfit = recommender.versions.read_version(spark, f"{tmp_path}/ids/unfit_ratings", 0)
     assert [r.user_id for r in unfit.collect()] == [1 << 40]
+
+
+def test_list_quality_does_not_broadcast_stored_lists(spark, tmp_path):
+    """Files of repetitive lists are small whatever their number of rows."""
+    spark.range(2000).selectExpr("id div 10 AS user_id", "int(id % 10) + 1 AS rank", "id % 10 AS movie_id").write.parquet(f"{tmp_path}/lists")
+    recs = spark.read.parquet(f"{tmp_path}/lists")
+    measured = model.list_quality(recs, recs.where("rank = 2").select("user_id", "movie_id"), 20)
+    plan = measured._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[user_id#\d+L, movie_id#\d+L\]", plan)
+    row = measured.first()
+    assert (row.n_users, row.hit_rate, row.mrr, row.coverage) == (200, 1.0, 0.5, 0.5)
