@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -180,3 +181,13 @@ def test_links_resolved_by_expressions_equal_the_full_rules(spark):
     got = resolve_links(spark.createDataFrame(rows, "page_id long, src_url string, pos int, href string")).collect()
     assert {r.page_id: (r.dst_url, r.error) for r in got} == {i: resolve_link(b, h) for i, b, _, h in rows}
     assert all(r.href == rows[r.page_id][3] for r in got)
+
+
+def test_anchors_are_handed_on_after_a_few_pages():
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(1000)), "url": ["http://a.example/"] * 1000,
+                                        "html": ["<a href=x><a href=y>", None] * 500})
+    columns = pa.schema([("page_id", pa.int64()), ("src_url", pa.string()), ("pos", pa.int32()), ("href", pa.string())])
+    parts = list(L.anchor_batches([pages], lambda html: [(h,) for h in L.anchor_hrefs(html)], columns))
+    assert max(part.num_rows for part in parts) <= 2 * L.PAGES_AT_ONCE
+    rows = [tuple(r.values()) for part in parts for r in part.to_pylist()]
+    assert rows == [(i, "http://a.example/", pos, href) for i in range(0, 1000, 2) for pos, href in enumerate("xy")]
