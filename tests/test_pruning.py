@@ -75,3 +75,13 @@ def test_positions_of_a_capped_crawl_need_no_range_sort(spark):
     expected = [(1, i, r[1], r[4]) for i, r in enumerate(rows[:7])] + [(2, 0, 0, "f")]
     assert sorted(map(tuple, numbered.collect())) == expected
     assert sorted(map(tuple, C.number_levels(levels, capped=False).collect())) == expected
+
+
+def test_short_candidates_in_other_blocks_are_left_out(spark):
+    """Queries that the longest candidates settle never meet the other blocks."""
+    queries = spark.range(50).selectExpr("id AS qid", "array(1.0D, 0.5D) AS features")
+    candidates = spark.range(2000).selectExpr("id AS cid", "array(if(id < 60, 100.0D + id, 1.0D), 0.5D) AS features")
+    scored = spark.sparkContext.accumulator(0)
+    best = top_k(queries, candidates, 3, block_rows=100, scored=scored).collect()
+    assert {(r.rank, r.cid) for r in best} == {(1, 59), (2, 58), (3, 57)} and len(best) == 150
+    assert scored.value <= 50 * 100
