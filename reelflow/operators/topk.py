@@ -15,6 +15,10 @@ For the same reason the block of the longest candidates is scored first, and onl
 queries that a shorter candidate could still serve meet the other blocks. Cosines
 don't depend on lengths, so for them every pair is multiplied.
 
+Once a query has k scores, products in single precision are enough to tell which
+candidates may beat the k-th, by a margin wider than any rounding error. Only these
+few are scored again in double precision, so no result depends on the quick products.
+
 Memory per task is bounded by ``block_rows`` x ``group_rows`` x rank, whatever
 the catalog or user count; the candidate blocks are replicated once per query
 group and the queries once per block, both through ordinary shuffles.
@@ -44,7 +48,8 @@ RESULT_SCHEMA = T.StructType([
 
 CHUNK = 256           # queries multiplied at a time inside a task
 MIN_GROUP = 1000      # fewest queries per group when spreading groups over cores
-FIRST_STRETCH = 256   # candidates scored first; each further stretch is twice as long
+FIRST_STRETCH = 256   # candidates scored first; each further stretch is twice as long,
+LONGEST_STRETCH = 4096    # up to this, so that its scores stay in the processor's cache
 ROUNDING = 1 + 1e-9   # what a computed dot product may exceed the product of the lengths by
 
 
@@ -62,12 +67,13 @@ def _keep_best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray,
     return np.take_along_axis(scores, order, axis=1), np.take_along_axis(ids, order, axis=1)
 
 
-def _barred(q: pd.DataFrame, cids: np.ndarray, genres: np.ndarray | None, exclude_self: bool) -> np.ndarray | None:
-    """Which candidates (columns) must not be returned for which queries (rows); None if all may."""
+def _barred(q: pd.DataFrame, cids: np.ndarray, order: np.ndarray, genres: np.ndarray | None,
+            exclude_self: bool) -> np.ndarray | None:
+    """Which candidates (columns) must not be returned for which queries (rows); None if all may.
+    ``order`` sorts the candidates' ids."""
     if not (exclude_self or "excl" in q or "genre" in q):
         return None
     barred = np.zeros((len(q), len(cids)), dtype=bool)
-    order = np.argsort(cids)
 
     def bar(rows: np.ndarray, ids: np.ndarray) -> None:
         at = order[np.minimum(np.searchsorted(cids, ids, sorter=order), len(cids) - 1)]
@@ -81,12 +87,16 @@ def _barred(q: pd.DataFrame, cids: np.ndarray, genres: np.ndarray | None, exclud
         bar(np.repeat(np.arange(len(q)), [len(x) for x in lists]), np.concatenate(lists))
     if "genre" in q:
         wanted = pd.to_numeric(q["genre"], errors="coerce").to_numpy(dtype=float)
-        rows = np.flatnonzero(~np.isnan(wanted))
-        bits = np.left_shift(np.int64(1), wanted[rows].astype(np.int64))
-        barred[rows] |= (genres[None, :] & bits[:, None]) == 0
+        for genre in np.unique(wanted[~np.isnan(wanted)]):
+            barred[wanted == genre] |= (genres >> int(genre)) & 1 == 0
     return barred
 
 
+def _quick(vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The vectors divided by ``lengths`` (zeros stay), in single precision."""
+    return (vectors / np.where(lengths > 0, lengths, 1.0)[:, None]).astype(np.float32)
+
+
 def _block_top_k(k: int, cosine: bool, round_digits: int | None, exclude_self: bool, scored: Accumulator | None):
     def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         found = {"qid": [np.empty(0, np.int64)], "rank": [np.empty(0, np.int32)],
@@ -95,12 +105,15 @@ def _block_top_k(k: int, cosine: bool, round_digits: int | None, exclude_self: b
             cmat = np.stack(c["features"].to_numpy()).astype(np.float64)
             lengths = np.sqrt((cmat * cmat).sum(axis=1))
             longest = np.argsort(-lengths, kind="stable")
+            longest = longest[np.isfinite(lengths[longest])]
             cmat, lengths = cmat[longest], lengths[longest]
             cids = c["cid"].to_numpy(dtype=np.int64)[longest]
+            order = np.argsort(cids)
             genres = c["genre_mask"].to_numpy(dtype=np.int64)[longest] if "genre_mask" in c else None
+            quick = _quick(cmat, lengths if cosine else lengths[:1])
             for start in range(0, len(q), CHUNK):
                 some = q.iloc[start:start + CHUNK]
-                scores, ids = best_of(some, cmat, lengths, cids, _barred(some, cids, genres, exclude_self))
+                scores, ids = best_of(some, cmat, quick, lengths, cids, _barred(some, cids, order, genres, exclude_self))
                 if "floor" in some:
                     scores[scores < some["floor"].to_numpy(dtype=float)[:, None]] = -np.inf
                 rows, places = np.nonzero(np.isfinite(scores))
@@ -109,31 +122,64 @@ def _block_top_k(k: int, cosine: bool, round_digits: int | None, exclude_self: b
                     found[name].append(values)
         return pd.DataFrame({name: np.concatenate(parts) for name, parts in found.items()})
 
-    def best_of(q, cmat, lengths, cids, barred) -> tuple[np.ndarray, np.ndarray]:
+    def best_of(q, cmat, quick, lengths, cids, barred) -> tuple[np.ndarray, np.ndarray]:
         qmat = np.stack(q["features"].to_numpy()).astype(np.float64)
         qlengths = np.sqrt((qmat * qmat).sum(axis=1))
+        qquick = _quick(qmat, qlengths)
+        # What a quick product of 1 stands for, and the most that it can be off.
+        unit = np.ones(len(q)) if cosine else qlengths * lengths.max(initial=0.0)
+        margin = (qmat.shape[1] + 4) * 2.0 ** -22
         scores, ids = np.full((len(q), k), -np.inf), np.full((len(q), k), np.iinfo(np.int64).max)
-        # Cosines don't depend on lengths, so they are all taken at once.
-        low, stretch = 0, len(cids) if cosine else FIRST_STRETCH
-        left = np.arange(len(q))
         floor = q["floor"].to_numpy(dtype=float) if "floor" in q else np.full(len(q), -np.inf)
-        left = left[floor <= qlengths * lengths[0] * ROUNDING] if not cosine else left
-        while low < len(cids) and len(left):
-            high = min(low + stretch, len(cids))
-            new = qmat[left] @ cmat[low:high].T
+
+        def exact(products, norms):
             if cosine:
-                new /= np.outer(qlengths[left], lengths[low:high])
-            if round_digits is not None:
-                new = np.round(new, round_digits)
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    products = products / norms
+            products = products if round_digits is None else np.round(products, round_digits)
+            return np.where(np.isfinite(products), products, -np.inf)
+
+        def all_of(left, low, high):
+            new = exact(qmat[left] @ cmat[low:high].T, np.outer(qlengths[left], lengths[low:high]) if cosine else None)
             if barred is not None:
                 new[barred[left, low:high]] = -np.inf
-            if scored is not None:
-                scored.add(new.size)
-            scores[left], ids[left] = _keep_best(np.hstack([scores[left], new]),
-                                                 np.hstack([ids[left], np.broadcast_to(cids[low:high], new.shape)]), k)
-            low, stretch = high, 2 * stretch
-            if low < len(cids):
+            return left, new, np.broadcast_to(cids[low:high], new.shape)
+
+        def promising(left, low, high):
+            """Scores of the candidates that may be among the best, side by side for each query that has any."""
+            with np.errstate(divide="ignore", invalid="ignore"):
+                least = np.where(unit[left] > 0, np.maximum(scores[left, -1], floor[left]) / unit[left] - margin, -np.inf)
+            near = qquick[left] @ quick[low:high].T
+            at = np.flatnonzero(near >= least.astype(np.float32)[:, None])
+            if 8 * len(at) > near.size:
+                return all_of(left, low, high)
+            rows, columns = np.divmod(at, high - low)
+            columns += low
+            if barred is not None:
+                allowed = ~barred[left[rows], columns]
+                rows, columns = rows[allowed], columns[allowed]
+            some, first, counts = np.unique(rows, return_index=True, return_counts=True)
+            row = np.repeat(np.arange(len(some)), counts)
+            place = np.arange(len(rows)) - np.repeat(first, counts)
+            new = np.full((len(some), counts.max(initial=0)), -np.inf)
+            new_ids = np.full(new.shape, np.iinfo(np.int64).max)
+            queries = left[rows]
+            new[row, place] = exact(np.einsum("ij,ij->i", qmat[queries], cmat[columns]), qlengths[queries] * lengths[columns])
+            new_ids[row, place] = cids[columns]
+            return left[some], new, new_ids
+
+        left, low, high = np.arange(len(q)), 0, min(FIRST_STRETCH, len(cids))
+        while low < len(cids):
+            if not cosine:
                 left = left[np.maximum(scores[left, -1], floor[left]) <= qlengths[left] * lengths[low] * ROUNDING]
+            if not len(left):
+                break
+            if scored is not None:
+                scored.add(len(left) * (high - low))
+            some, new, new_ids = (promising if low else all_of)(left, low, high)
+            if len(some):
+                scores[some], ids[some] = _keep_best(np.hstack([scores[some], new]), np.hstack([ids[some], new_ids]), k)
+            low, high = high, min(high + min(2 * (high - low), LONGEST_STRETCH), len(cids))
         return scores, ids
 
     return run
@@ -141,8 +187,8 @@ def _block_top_k(k: int, cosine: bool, round_digits: int | None, exclude_self: b
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, *,
           exclude: DataFrame | None = None, exclude_self: bool = False, cosine: bool = False,
-          round_digits: int | None = None, block_rows: int = 20000,
-          group_rows: int = 20000, scored: Accumulator | None = None) -> DataFrame:
+          round_digits: int | None = None, block_rows: int = 50000,
+          group_rows: int = 50000, scored: Accumulator | None = None) -> DataFrame:
     """The k best candidates per query.
 
     queries     ``qid bigint, features array<float|double>`` and optionally
@@ -155,14 +201,18 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, *,
 
     Returns ``qid, rank (1..k, dense), cid, score``.
     """
-    as_double = F.transform("features", lambda x: x.cast("double")).alias("features")
+    def vectors(df: DataFrame) -> Column:
+        # Single precision is kept: it takes half the room on its way to the tasks, which compute in double.
+        kind = "float" if isinstance(df.schema["features"].dataType.elementType, T.FloatType) else "double"
+        return F.transform("features", lambda x: x.cast(kind)).alias("features")
+
     # Both sides are checkpointed (written under spark.checkpoint.dir) so that
     # sizing them and scoring them reuse one computation of their inputs.
     queries = (queries.where(F.col("features").isNotNull())
-               .select(*[c for c in queries.columns if c != "features"], as_double)
+               .select(*[c for c in queries.columns if c != "features"], vectors(queries))
                .checkpoint(eager=True))
     candidates = (candidates.where(F.col("features").isNotNull())
-                  .select(*[c for c in candidates.columns if c != "features"], as_double)
+                  .select(*[c for c in candidates.columns if c != "features"], vectors(candidates))
                   .checkpoint(eager=True))
     n_cand = candidates.count()
     n_query = queries.count()
@@ -190,7 +240,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, *,
 
 
 def _length(features: str) -> Column:
-    return F.sqrt(F.aggregate(features, F.lit(0.0), lambda total, x: total + x * x))
+    return F.sqrt(F.aggregate(features, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
 
 
 def _merged(best: DataFrame, k: int, several: bool = True) -> DataFrame:

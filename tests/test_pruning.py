@@ -85,3 +85,22 @@ def test_short_candidates_in_other_blocks_are_left_out(spark):
     best = top_k(queries, candidates, 3, block_rows=100, scored=scored).collect()
     assert {(r.rank, r.cid) for r in best} == {(1, 59), (2, 58), (3, 57)} and len(best) == 150
     assert scored.value <= 50 * 100
+
+
+@pytest.mark.parametrize("cosine", [False, True])
+def test_scores_that_differ_beyond_single_precision_are_ordered(spark, cosine):
+    # The best candidates come last by id and differ by a billionth, which single precision can't tell apart.
+    angles = [1e-4 * np.sqrt(1 + i * 1e-3) if i < 40 else 0.5 + i * 1e-4 for i in range(3000)]
+    candidates = [(3000 - i, [float(np.cos(a)), float(np.sin(a))]) for i, a in enumerate(angles)]
+    queries = spark.range(3).selectExpr("id AS qid", "array(id + 1.0D, 0.0D) AS features")
+    best = top_k(queries, spark.createDataFrame(candidates, "cid long, features array<double>"), 10, cosine=cosine).collect()
+    assert sorted((r.qid, r.rank, r.cid) for r in best) == [(q, i + 1, 3000 - i) for q in range(3) for i in range(10)]
+
+
+@pytest.mark.parametrize("cosine", [False, True])
+def test_a_broken_vector_takes_no_place_in_a_list(spark, cosine):
+    candidates = [(i, [1.0, i / 1000]) for i in range(1000)] + [(5000, [float("inf"), 1.0]), (5001, [float("nan"), 1.0])]
+    queries = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "qid long, features array<float>")
+    best = top_k(queries, spark.createDataFrame(candidates, "cid long, features array<float>"), 3, cosine=cosine).collect()
+    assert sorted((r.qid, r.rank) for r in best) == [(q, rank) for q in (1, 2) for rank in (1, 2, 3)]
+    assert [r.cid for r in sorted(best, key=lambda r: r.rank) if r.qid == 2] == [999, 998, 997]
